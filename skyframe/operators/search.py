@@ -13,7 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyframe.functions.geo import bounding_box, haversine_m, within_box
+from skyframe.functions.geo import EARTH_RADIUS_M, haversine_m, within_box
 from skyframe.functions.text import normalise_tag, normalise_tag_value
 from skyframe.functions.time import HOUR_S, hour_of
 from skyframe.operators.cleaning import geo_text, kept_rows
@@ -181,33 +181,45 @@ def _band(c: Column, width: float, lo: float, hi: float) -> Column:
     return F.floor(F.least(F.greatest(c, F.lit(lo)), F.lit(hi)) / F.lit(width)).cast("bigint")
 
 
-def _vector_keys(kept: DataFrame, extent: dict) -> DataFrame:
-    """Every kept vector once per routing dimension: (dimension, key)."""
-    keys = F.array(
-        F.struct(F.lit("i").alias("dim"), F.col("icao24_tag").alias("key")),
-        F.struct(F.lit("c"), F.col("callsign_tag")),
-        F.struct(F.lit("g"), F.concat_ws(
-            ":", F.floor("lat").cast("bigint").cast("string"),
-            F.floor(_norm_lon(F.col("lon"))).cast("bigint").cast("string"))),
-        F.struct(F.lit("t"), hour_of("time").cast("string")),
-        F.struct(F.lit("a"), _band(F.col("geoaltitude"), ALTITUDE_BAND_M, extent["ga_lo"], extent["ga_hi"]).cast("string")),
-        F.struct(F.lit("v"), _band(F.col("velocity"), VELOCITY_BAND_MS, extent["v_lo"], extent["v_hi"]).cast("string")),
-    )
+def _vector_keys(kept: DataFrame, extent: dict, dims: list[str]) -> DataFrame:
+    """Every kept vector once per routing dimension that some request uses: (dimension, key)."""
+    by_dim = {
+        "i": F.col("icao24_tag"),
+        "c": F.col("callsign_tag"),
+        "g": F.concat_ws(":", F.floor("lat").cast("bigint").cast("string"),
+                         F.floor(_norm_lon(F.col("lon"))).cast("bigint").cast("string")),
+        "t": hour_of("time").cast("string"),
+        "a": _band(F.col("geoaltitude"), ALTITUDE_BAND_M, extent["ga_lo"], extent["ga_hi"]).cast("string"),
+        "v": _band(F.col("velocity"), VELOCITY_BAND_MS, extent["v_lo"], extent["v_hi"]).cast("string"),
+    }
+    keys = F.array(*[F.struct(F.lit(d).alias("dim"), by_dim[d].alias("key")) for d in by_dim if d in dims])
     return kept.select("*", F.explode(keys).alias("_k")).select(
         "*", F.col("_k.dim").alias("dim"), F.col("_k.key").alias("key")
     ).drop("_k")
 
 
-def _circle_cells(lon, lat, radius_m) -> list[str]:
-    if lon is None or lat is None or radius_m is None:
-        return []
-    lat_min, lat_max, intervals = bounding_box(lon, lat, radius_m)
-    cells = []
-    for a in range(math.floor(lat_min), math.floor(lat_max) + 1):
-        for lo, hi in intervals:
-            for b in range(math.floor(lo), math.floor(min(hi, 179.999999999)) + 1):
-                cells.append(f"{a}:{b}")
-    return cells
+def _circle_cells(lon: Column, lat: Column, radius_m: Column) -> Column:
+    """The one-degree cells ('lat:lon' text) a circle may touch, as a JVM-side array expression.
+
+    Mirrors :func:`bounding_box`: a latitude band widened by the radius plus slack, and the widest
+    longitude offset of the circle; circles that reach a pole span every longitude. Cell longitudes wrap
+    at ±180° the same way vector cells do.
+    """
+    slack = radius_m * F.lit(1e-9) + F.lit(1.0)
+    ang = (radius_m + slack) / F.lit(EARTH_RADIUS_M)
+    dlat = F.degrees(ang)
+    lat_min, lat_max = lat - dlat, lat + dlat
+    ratio = F.sin(ang) / F.cos(F.radians(lat))
+    polar = (lat_min <= F.lit(-90.0)) | (lat_max >= F.lit(90.0)) | (ratio >= F.lit(1.0)) | (
+        radius_m + slack >= F.lit(math.pi * EARTH_RADIUS_M / 2))
+    dlon = F.when(polar, F.lit(180.0)).otherwise(F.degrees(F.asin(F.least(ratio, F.lit(1.0)))))
+    lat_cells = F.sequence(F.floor(F.greatest(lat_min, F.lit(-90.0))).cast("int"),
+                           F.floor(F.least(lat_max, F.lit(90.0))).cast("int"))
+    lon_cells = F.when(polar, F.sequence(F.lit(-180), F.lit(179))).otherwise(
+        F.sequence(F.floor(lon - dlon).cast("int"), F.floor(lon + dlon).cast("int")))
+    wrapped = F.array_distinct(F.transform(lon_cells, lambda b: F.pmod(b + F.lit(180), F.lit(360)) - F.lit(180)))
+    return F.flatten(F.transform(lat_cells, lambda a: F.transform(
+        wrapped, lambda b: F.concat_ws(":", a.cast("string"), b.cast("string")))))
 
 
 def _request_keys(requests: DataFrame, extent: dict) -> DataFrame:
@@ -216,10 +228,6 @@ def _request_keys(requests: DataFrame, extent: dict) -> DataFrame:
     Priority: address tag, callsign tag, circle cells, hours of the time range, altitude bands, velocity
     bands. Requests with none of these are routed to ``('*', '*')`` and matched by a separate path.
     """
-    from pyspark.sql import types as T
-
-    cells_udf = F.udf(_circle_cells, T.ArrayType(T.StringType()))
-    r = requests
     t_lo = F.coalesce(F.col("time_from"), F.lit(extent["t_lo"]))
     t_hi = F.coalesce(F.col("time_to"), F.lit(extent["t_hi"]))
     t_lo, t_hi = F.greatest(t_lo, F.lit(extent["t_lo"])), F.least(t_hi, F.lit(extent["t_hi"]))
@@ -231,18 +239,22 @@ def _request_keys(requests: DataFrame, extent: dict) -> DataFrame:
         b_hi = _band(F.coalesce(F.col(hi_col), F.lit(hi)), width, lo, hi)
         return F.transform(F.sequence(b_lo, F.greatest(b_lo, b_hi)), lambda b: b.cast("string"))
 
+    def route(dim: str, keys: Column) -> Column:
+        return F.struct(F.lit(dim).alias("dim"), keys.alias("keys"))
+
     has_circle = F.col("center_lon").isNotNull() & F.col("center_lat").isNotNull() & F.col("radius_m").isNotNull()
     routed = (
-        F.when(F.col("icao24").isNotNull(), F.struct(F.lit("i").alias("dim"), F.array(normalise_tag("icao24")).alias("keys")))
-        .when(F.col("callsign").isNotNull(), F.struct(F.lit("c"), F.array(normalise_tag("callsign"))))
-        .when(has_circle, F.struct(F.lit("g"), cells_udf("center_lon", "center_lat", "radius_m")))
-        .when(F.col("time_from").isNotNull() | F.col("time_to").isNotNull(), F.struct(F.lit("t"), hours))
+        F.when(F.col("icao24").isNotNull(), route("i", F.array(normalise_tag("icao24"))))
+        .when(F.col("callsign").isNotNull(), route("c", F.array(normalise_tag("callsign"))))
+        .when(has_circle, route("g", _circle_cells(F.col("center_lon"), F.col("center_lat"), F.col("radius_m"))))
+        .when(F.col("time_from").isNotNull() | F.col("time_to").isNotNull(), route("t", hours))
         .when(F.col("min_geoaltitude").isNotNull() | F.col("max_geoaltitude").isNotNull(),
-              F.struct(F.lit("a"), bands("min_geoaltitude", "max_geoaltitude", ALTITUDE_BAND_M, extent["ga_lo"], extent["ga_hi"])))
+              route("a", bands("min_geoaltitude", "max_geoaltitude", ALTITUDE_BAND_M, extent["ga_lo"], extent["ga_hi"])))
         .when(F.col("min_velocity").isNotNull() | F.col("max_velocity").isNotNull(),
-              F.struct(F.lit("v"), bands("min_velocity", "max_velocity", VELOCITY_BAND_MS, extent["v_lo"], extent["v_hi"])))
-        .otherwise(F.struct(F.lit("*"), F.array(F.lit("*"))))
+              route("v", bands("min_velocity", "max_velocity", VELOCITY_BAND_MS, extent["v_lo"], extent["v_hi"])))
+        .otherwise(route("*", F.array(F.lit("*"))))
     )
+    r = requests
     prefixed = r.select(*[F.col(c).alias(f"r_{c}") for c in r.columns], routed.alias("_route"))
     prefixed = prefixed.withColumn("r_icao24_tag", normalise_tag("r_icao24")).withColumn(
         "r_callsign_tag", normalise_tag("r_callsign")
@@ -275,8 +287,10 @@ def batch_search(states: DataFrame, requests: DataFrame) -> DataFrame:
     kept = with_tags(kept_rows(states)).select(*SEARCH_COLUMNS, "icao24_tag", "callsign_tag")
     extent = _extent(kept)
     rkeys = _request_keys(requests, extent)
-    vkeys = _vector_keys(kept, extent)
     routed = rkeys.where(F.col("dim") != F.lit("*"))
+    # At most seven dimension names: vectors are keyed only on dimensions that requests route to.
+    dims = [r["dim"] for r in routed.select("dim").distinct().collect()]
+    vkeys = _vector_keys(kept, extent, dims)
     pairs = vkeys.join(routed, on=["dim", "key"], how="inner").where(_request_matches())
     counted = pairs.groupBy("r_request_id").agg(
         F.count("*").alias("matches"), F.count_distinct("icao24").alias("aircraft")
