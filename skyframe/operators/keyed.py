@@ -69,6 +69,11 @@ def file_position() -> list[Column]:
     return [F.col("_metadata.file_path"), F.col("_metadata.row_index")]
 
 
+def file_position_columns() -> list[Column]:
+    """The columns of :func:`file_position` under the names ``_file`` and ``_row``, to carry through a select."""
+    return [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")]
+
+
 def _field(name: str) -> Column:
     return F.try_element_at(F.col("fields"), F.lit(name))
 
