@@ -39,3 +39,8 @@ def to_local_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return path
+
+
+def new_id() -> str:
+    """A short unique name for a new file or table version."""
+    return uuid.uuid4().hex[:12]
