@@ -78,3 +78,30 @@ def distinct_states(states: DataFrame) -> DataFrame:
     return states.groupBy(*STATE_COLUMNS).agg(
         F.min("hour").alias("hour"), F.count("*").alias("copies")
     ).select(*STATE_COLUMNS, "hour", "copies")
+
+
+def hourly_ingest_report(states: DataFrame) -> DataFrame:
+    """Per arrival hour: rows read, distinct rows, rows rejected as missing or NaN, and rows kept.
+
+    A row with both a missing field and a NaN counts once, as missing. The distinct count groups by all
+    columns first (partial aggregation on every column) and is joined to the per-hour counts on the hour,
+    one small row per hour on each side.
+    """
+    from skyframe.operators import cleaning
+
+    missing = cleaning.missing_any()
+    nan = ~missing & cleaning.nan_any()
+    counts = states.groupBy("hour").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(missing, 1)).alias("rejected_missing"),
+        F.count(F.when(nan, 1)).alias("rejected_nan"),
+    )
+    distinct = states.select(*TABLE_COLUMNS).distinct().groupBy("hour").agg(F.count(F.lit(1)).alias("distinct_rows"))
+    return counts.join(distinct, "hour", "inner").select(
+        F.col("hour").cast("bigint").alias("hour"),
+        F.col("rows").cast("bigint").alias("rows"),
+        F.col("distinct_rows").cast("bigint").alias("distinct_rows"),
+        F.col("rejected_missing").cast("bigint").alias("rejected_missing"),
+        F.col("rejected_nan").cast("bigint").alias("rejected_nan"),
+        (F.col("rows") - F.col("rejected_missing") - F.col("rejected_nan")).cast("bigint").alias("kept"),
+    )
