@@ -157,7 +157,9 @@ CELL_DEG = 1
 
 def _request_matches() -> Column:
     """The full predicate of a (vector, request) pair; a null request field sets no condition."""
-    r = lambda c: F.col(f"r_{c}")
+    def r(c: str) -> Column:
+        return F.col(f"r_{c}")
+
     cond = (r("icao24").isNull() | (F.col("icao24_tag") == r("icao24_tag")))
     cond = cond & (r("callsign").isNull() | (F.col("callsign_tag") == r("callsign_tag")))
     cond = cond & (r("time_from").isNull() | (F.col("time") >= r("time_from")))
@@ -264,7 +266,9 @@ def _request_keys(requests: DataFrame, extent: dict) -> DataFrame:
 
 def _extent(kept: DataFrame) -> dict:
     """Finite extremes of the routed numeric fields (one small aggregate)."""
-    finite = lambda c: F.when(~F.isnan(c) & (F.abs(c) < F.lit(float("inf"))), c)
+    def finite(c: Column) -> Column:
+        return F.when(~F.isnan(c) & (F.abs(c) < F.lit(float("inf"))), c)
+
     row = kept.agg(
         F.min("time").alias("t_lo"), F.max("time").alias("t_hi"),
         F.min(finite(F.col("geoaltitude"))).alias("ga_lo"), F.max(finite(F.col("geoaltitude"))).alias("ga_hi"),
