@@ -1,14 +1,22 @@
 """A flight table kept current batch by batch, exact under late vectors and replayed batches.
 
-Stored state is two tables: the distinct (icao24, callsign, time) points seen so far, and the flights
-built from them. A batch adds its new points and rebuilds the flights of the aircraft it touches, with
-the skew-safe sessioniser, so a late vector may extend a flight or join two stored flights into one.
-Because points are a set, the result does not depend on how vectors are batched or on a batch being
-applied twice.
-
-Each merge writes a new version folder and then records it, with the ids of all merged batches, in a
-one-row ``_current`` table; a failed batch leaves the previous version current, and a batch whose id is
-already recorded is skipped, so a restart never counts a batch twice.
+Stored state is two day-partitioned tables under one root: the distinct (icao24, callsign, time) points
+seen so far (partitioned by the day of ``time``), and the flights built from them (partitioned by the day
+of ``firstseen``). A batch
+
+1. finds, per aircraft and callsign it touches, the stored flights overlapping its time span widened by
+   the gap; only those flights can change, because stored flights are more than the gap apart;
+2. rebuilds them from their points plus the batch's new points with the skew-safe sessioniser, so a
+   late vector may extend a flight or join two stored flights into one;
+3. rewrites only the day partitions that hold changed flights (dynamic partition overwrite), after a
+   reliable checkpoint of their new contents, since those partitions are also read, and appends the new
+   points not stored yet;
+4. records the batch id in the ``_batches`` table.
+
+Points are a set and the rebuilt flights follow from them, so the result does not depend on how vectors
+are batched. A batch whose id is recorded is skipped; a batch that failed part-way is simply run again:
+its flight partitions are recomputed from what is stored and the batch, and points already appended are
+not appended again.
 """
 
 from __future__ import annotations
@@ -18,57 +26,119 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyframe import storage
+from skyframe.functions.time import DAY_S
 from skyframe.operators import cleaning, sessions
 
 KEYS = ["icao24", "callsign"]
 GAP_S = 300
-_CURRENT = T.StructType(
-    [T.StructField("version", T.StringType()), T.StructField("batches", T.ArrayType(T.StringType()))]
-)
 FLIGHT_COLUMNS = ["icao24", "callsign", "firstseen", "lastseen", "points"]
+_POINTS = T.StructType(
+    [T.StructField("icao24", T.StringType()), T.StructField("callsign", T.StringType()),
+     T.StructField("time", T.IntegerType()), T.StructField("day", T.LongType())]
+)
+_FLIGHTS = T.StructType(
+    [T.StructField("icao24", T.StringType()), T.StructField("callsign", T.StringType()),
+     T.StructField("firstseen", T.IntegerType()), T.StructField("lastseen", T.IntegerType()),
+     T.StructField("points", T.LongType()), T.StructField("day", T.LongType())]
+)
+
 
+def _day(c: str):
+    return F.floor(F.col(c).cast("bigint") / F.lit(DAY_S)).cast("bigint")
 
-def _current(spark: SparkSession, root: str) -> tuple[str | None, list[str]]:
+
+def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     try:
-        row = spark.read.schema(_CURRENT).parquet(f"{root}/_current").first()
+        return spark.read.schema(schema).parquet(path)
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return None, []
+            return spark.createDataFrame([], schema)
         raise
-    return (row["version"], list(row["batches"])) if row else (None, [])
+
+
+def merged_batches(spark: SparkSession, root: str) -> set[str]:
+    """Ids of the batches already merged (one small row per batch)."""
+    rows = _read(spark, f"{root}/_batches", T.StructType([T.StructField("batch_id", T.StringType())])).collect()
+    return {r["batch_id"] for r in rows}
+
+
+def _replace_days(df: DataFrame, path: str, schema: T.StructType) -> None:
+    """Overwrite the day partitions present in ``df`` (materialised first: they are also being read)."""
+    storage.shared_root(df.sparkSession)
+    stable = df.select(*schema.names).checkpoint(eager=True)
+    (stable.repartition("day", *KEYS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day").parquet(path))
 
 
 def merge_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: str) -> bool:
     """Merge the kept vectors of ``batch`` into the flight table at ``root``; False if already merged."""
-    version, merged = _current(spark, root)
-    if batch_id in merged:
+    if batch_id in merged_batches(spark, root):
         return False
-    new_points = cleaning.kept_rows(batch).select(*KEYS, "time").distinct()
-    touched = new_points.select(*KEYS).distinct()
-    if version is None:
-        points = new_points
-        flights = sessions.sessions(points, KEYS, gap_s=GAP_S)
-    else:
-        old_points = spark.read.parquet(f"{version}/points")
-        old_flights = spark.read.parquet(f"{version}/flights")
-        points = old_points.unionByName(new_points).distinct()
-        rebuilt = sessions.sessions(points.join(touched, KEYS, "left_semi"), KEYS, gap_s=GAP_S)
-        flights = old_flights.join(touched, KEYS, "left_anti").unionByName(rebuilt.select(*FLIGHT_COLUMNS))
-    target = f"{root}/v-{storage.new_id()}"
-    points.write.parquet(f"{target}/points")
-    flights.select(*FLIGHT_COLUMNS).write.parquet(f"{target}/flights")
-    spark.createDataFrame([(target, merged + [batch_id])], _CURRENT).coalesce(1).write.mode("overwrite").parquet(
-        f"{root}/_current"
+    points_path, flights_path = f"{root}/points", f"{root}/flights"
+    old_points = _read(spark, points_path, _POINTS)
+    old_flights = _read(spark, flights_path, _FLIGHTS).where(F.col("points") > 0)
+
+    new_points = cleaning.kept_rows(batch).select(*KEYS, "time").distinct().withColumn("day", _day("time"))
+    span = new_points.groupBy(*KEYS).agg(F.min("time").alias("_lo"), F.max("time").alias("_hi"))
+    affected = old_flights.join(span, KEYS, "inner").where(
+        (F.col("lastseen") >= F.col("_lo") - F.lit(GAP_S)) & (F.col("firstseen") <= F.col("_hi") + F.lit(GAP_S))
+    ).select(*KEYS, "firstseen", "lastseen", "day")
+    ranges = span.join(
+        affected.groupBy(*KEYS).agg(F.min("firstseen").alias("_f"), F.max("lastseen").alias("_l")), KEYS, "left"
+    ).select(*KEYS, F.least("_lo", "_f").alias("_lo"), F.greatest("_hi", "_l").alias("_hi"))
+
+    # Days the batch can change, one small aggregate: they bound the stored points that must be read.
+    bounds = ranges.agg(F.min("_lo").alias("lo"), F.max("_hi").alias("hi")).first()
+    if bounds["lo"] is None:
+        _record(spark, root, batch_id)
+        return True
+    day_lo, day_hi = int(bounds["lo"]) // DAY_S, int(bounds["hi"]) // DAY_S
+    nearby = old_points.where(F.col("day").between(day_lo, day_hi))
+    involved = nearby.join(ranges, KEYS, "inner").where(F.col("time").between(F.col("_lo"), F.col("_hi"))).select(
+        *KEYS, "time"
+    )
+    rebuilt = sessions.sessions(involved.unionByName(new_points.select(*KEYS, "time")), KEYS, gap_s=GAP_S)
+    # Used three times below; kept in executor memory for this batch (lost blocks are recomputed).
+    rebuilt = rebuilt.select(*FLIGHT_COLUMNS, _day("firstseen").alias("day")).persist()
+
+    # Points are only ever added: the new points not yet stored in their days are appended.
+    touched_point_days = new_points.select("day").distinct()
+    stored_nearby = old_points.join(touched_point_days, "day", "left_semi")
+    points_out = new_points.join(stored_nearby, [*KEYS, "time", "day"], "left_anti")
+    # Flights: in every day holding an affected or rebuilt flight, keep the unaffected flights and add the
+    # rebuilt ones.
+    flight_days = affected.select("day").unionByName(rebuilt.select("day")).distinct()
+    kept_flights = old_flights.join(flight_days, "day", "left_semi").join(
+        affected.select(*KEYS, "firstseen"), [*KEYS, "firstseen"], "left_anti"
+    )
+    flights_out = kept_flights.unionByName(rebuilt)
+    # A day whose flights all merged into a flight starting on an earlier day must be overwritten too: it
+    # gets one placeholder row (no key, zero points) that readers skip.
+    emptied = flight_days.join(flights_out.select("day").distinct(), "day", "left_anti").select(
+        F.lit(None).cast("string").alias("icao24"), F.lit(None).cast("string").alias("callsign"),
+        F.lit(None).cast("int").alias("firstseen"), F.lit(None).cast("int").alias("lastseen"),
+        F.lit(0).cast("bigint").alias("points"), "day",
     )
+    flights_out = flights_out.unionByName(emptied)
+
+    _replace_days(flights_out, flights_path, _FLIGHTS)
+    points_out.select(*_POINTS.names).repartition("day", *KEYS).write.mode("append").partitionBy("day").parquet(
+        points_path
+    )
+    rebuilt.unpersist()
+    _record(spark, root, batch_id)
     return True
 
 
+def _record(spark: SparkSession, root: str, batch_id: str) -> None:
+    spark.createDataFrame([(batch_id,)], "batch_id string").coalesce(1).write.mode("append").parquet(
+        f"{root}/_batches"
+    )
+
+
 def read_flights(spark: SparkSession, root: str) -> DataFrame:
     """The current flight table: one row per flight with its first and last time and distinct points."""
-    version, _ = _current(spark, root)
-    if version is None:
-        raise FileNotFoundError(f"no flight table at {root}")
-    return spark.read.parquet(f"{version}/flights").select(
+    return _read(spark, f"{root}/flights", _FLIGHTS).where(F.col("points") > 0).select(
         "icao24", "callsign", F.col("firstseen").cast("int").alias("firstseen"),
         F.col("lastseen").cast("int").alias("lastseen"), F.col("points").cast("bigint").alias("points"),
     )

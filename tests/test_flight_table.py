@@ -41,3 +41,15 @@ def test_replayed_batch_changes_nothing(spark, tmp_dir):
     first = _apply(spark, root, [0, 3600])
     assert not flight_table.merge_batch(spark, root, _rows(spark, POINTS[:2]), "hour-0")
     assert sorted(tuple(r) for r in flight_table.read_flights(spark, root).collect()) == first
+
+
+def test_merge_across_midnight_empties_a_day(spark, tmp_dir):
+    # Made-up points: a flight ending just before midnight and one starting just after, joined later.
+    day = 86400
+    root = os.path.join(tmp_dir, "f4")
+    flight_table.merge_batch(spark, root, _rows(spark, [("c", "Z", day - 100, 0)]), "b1")
+    flight_table.merge_batch(spark, root, _rows(spark, [("c", "Z", day + 500, 3600)]), "b2")
+    assert len(flight_table.read_flights(spark, root).collect()) == 2
+    flight_table.merge_batch(spark, root, _rows(spark, [("c", "Z", day + 200, 7200)]), "b3")
+    assert sorted(tuple(r) for r in flight_table.read_flights(spark, root).collect()) == [
+        ("c", "Z", day - 100, day + 500, 3)]
