@@ -24,6 +24,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.window import Window
 
+from skyframe import storage
 from skyframe.operators import cleaning
 from skyframe.schemas import TABLE_COLUMNS, TABLE_SCHEMA
 
@@ -231,40 +232,47 @@ def _positions(best: DataFrame) -> DataFrame:
     )
 
 
+POSITION_BUCKETS = 64
+
+
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("icao24"), F.lit(POSITION_BUCKETS)).cast("int")
+
+
 def _upsert_positions(table: str):
-    """Merge a batch of newest positions into the position table by address, as a new table version.
+    """Merge a batch of newest positions into the position table by address.
 
-    The merge keeps the smaller sort key, so a late vector never replaces a newer one and replaying a
-    batch changes nothing. The current version is named in a one-row ``_current`` table.
+    The table is partitioned by a hash bucket of the address; a batch rewrites only the buckets its
+    addresses fall in (dynamic partition overwrite, after a reliable checkpoint of the new contents,
+    since those buckets are also read). The merge keeps the smaller sort key, so a late vector never
+    replaces a newer one and replaying a batch changes nothing.
     """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        changes = batch.withColumn("bucket", _bucket())
         current = read_position_table(spark, table, raw=True)
-        merged = batch if current is None else current.unionByName(batch)
-        version = f"{table}/v-{batch_id}"
-        latest_of(merged.withColumnRenamed("best", "_rank")).repartition("icao24").write.mode(
-            "overwrite"
-        ).parquet(version)
-        spark.createDataFrame([(version,)], "path string").coalesce(1).write.mode("overwrite").parquet(
-            f"{table}/_current"
-        )
+        if current is not None:
+            touched = changes.select("bucket").distinct()
+            changes = current.join(touched, "bucket", "left_semi").unionByName(changes)
+        merged = latest_of(changes.withColumnRenamed("best", "_rank")).withColumn("bucket", _bucket())
+        storage.shared_root(spark)
+        stable = merged.checkpoint(eager=True)
+        (stable.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket").parquet(table))
 
     return upsert
 
 
 def read_position_table(spark: SparkSession, table: str, raw: bool = False) -> DataFrame | None:
-    """The current version of the position table, or None before the first batch."""
+    """The position table, or None before the first batch."""
     try:
-        current = spark.read.parquet(f"{table}/_current").first()
+        best = spark.read.parquet(table)
     except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return None
         raise
-    if current is None:
-        return None
-    best = spark.read.parquet(current["path"])
-    return best if raw else _positions(best)
+    return best.select("icao24", "best", "bucket") if raw else _positions(best)
 
 
 def latest_position_writer(stream: DataFrame, table: str) -> DataStreamWriter:
