@@ -44,3 +44,33 @@ def to_local_path(path: str) -> str:
 def new_id() -> str:
     """A short unique name for a new file or table version."""
     return uuid.uuid4().hex[:12]
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+
+
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that ``path`` belongs to."""
+    return _hadoop_path(spark, path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is at ``path``, on whatever storage it names."""
+    return file_system(spark, path).exists(_hadoop_path(spark, path))
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders directly below ``path``; none if it does not exist."""
+    if not exists(spark, path):
+        return []
+    return sorted(s.getPath().getName() for s in file_system(spark, path).listStatus(_hadoop_path(spark, path)))
+
+
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write a new file of known, small size."""
+    stream = file_system(spark, path).create(_hadoop_path(spark, path), False)
+    try:
+        stream.write(bytearray(data))
+    finally:
+        stream.close()
