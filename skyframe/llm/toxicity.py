@@ -78,7 +78,7 @@ def labelled_features(documents: DataFrame, labels: DataFrame, sample: int) -> D
 
 
 def fit(
-    spark: SparkSession, documents: DataFrame, labels: DataFrame, sample: int = 20_000, features: int = 1_024, steps: int = 200
+    spark: SparkSession, documents: DataFrame, labels: DataFrame, sample: int = 20_000, features: int = 1_024, steps: int = 300
 ) -> SeverityModel:
     """Fit on at most ``sample`` labelled documents with the ``features`` that separate toxic from clean ones best.
 
@@ -134,7 +134,7 @@ def fit_ordinal(
     """
     above = grades[:, None] > np.arange(GRADES)[None, :]
     share = above.mean(0).clip(1e-6, 1 - 1e-6)
-    balance = np.where(above, 0.5 / share, 0.5 / (1 - share)) ** 0.5
+    balance = np.where(above, 0.5 / share, 0.5 / (1 - share))
     p = np.concatenate([np.zeros(width), np.log((1 - share) / share)])
     first, second = np.zeros_like(p), np.zeros_like(p)
     for t in range(1, steps + 1):
