@@ -23,8 +23,9 @@ from skyframe.storage import run_folder
 WINDOW_WORDS = 10
 WINDOWS_AT_ONCE = 1_000_000
 
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-NO_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
+# ASCII letters and digits, and all characters beyond ASCII; the complement.
+WORD = r"[\p{Alnum}[^\p{ASCII}]]+"
+NO_WORD = r"[\p{ASCII}&&\P{Alnum}]"
 
 
 def words(text: Column | str) -> Column:
@@ -35,7 +36,7 @@ def words(text: Column | str) -> Column:
 
 
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
-    """Each distinct window once: its word hashes' hash, its words, how many they are, and the ids of the items that hold it."""
+    """Each distinct window once: a hash of its words, the words, how many they are, and the ids of the items that hold it."""
     items = benchmark.select(F.col("item_id").cast("string").alias("item"), words("text").alias("w")).where(F.size("w") > 0)
     length = F.least(F.size("w"), F.lit(WINDOW_WORDS))
     starts = F.sequence(F.lit(1), F.size("w") - length + 1)
@@ -44,28 +45,29 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
         .select("item", "length", F.explode(F.transform(starts, lambda i: F.slice("w", i, F.col("length")))).alias("window"))
         .groupBy("window", "length")
         .agg(F.collect_set("item").alias("items"))
-        .withColumn("window_hash", F.xxhash64(F.transform("window", lambda w: F.xxhash64(w))))
+        .withColumn("hashes", F.transform("window", lambda w: F.xxhash64(w)))
+        .withColumn("window_hash", F.xxhash64(*[F.get("hashes", F.lit(k)) for k in range(WINDOW_WORDS)]))  # nulls don't count
+        .drop("hashes")
     )
 
 
 def _window_hashes(length: int) -> Column:
     """For each word the hash of the window of ``length`` words that begins there, null where the text is too short."""
-    window = lambda i: F.array(*[F.get(F.col("hashes"), i + k) for k in range(length)])
-    return F.transform("hashes", lambda _, i: F.when(i + length <= F.size("hashes"), F.xxhash64(window(i))))
+    window = lambda i: [F.get("hashes", i + k) for k in range(length)]
+    return F.transform("hashes", lambda _, i: F.when(i + length <= F.size("hashes"), F.xxhash64(*window(i))))
 
 
 def _matches(documents: DataFrame, windows: DataFrame, lengths: list[int]) -> DataFrame:
-    """A row for each document, at ``at`` -1, and one for each place where one of ``windows`` begins."""
+    """A row for each document, without a window, and one for each place where one of ``windows`` begins."""
     hashed = documents.withColumn("hashes", F.transform("w", lambda w: F.xxhash64(w)))
     # Element 0 stands for the document itself; behind it lie the hashes for each length in turn.
     places = F.concat(F.array(F.lit(None).cast("bigint")), *[_window_hashes(n) for n in lengths])
-    begins = hashed.select("doc_id", "text_hash", "w", places.alias("places")).select("doc_id", "text_hash", "w", F.posexplode("places").alias("k", "place"))
-    first = F.when(F.col("k") == 0, -1).otherwise((F.col("k") - 1) % F.greatest(F.size("w"), F.lit(1)))
+    # The outer form: the other one adds a filter on the array's size, for which the optimizer computes all hashes once more.
+    begins = hashed.select("doc_id", "text_hash", "w", places.alias("places")).select("doc_id", "text_hash", "w", F.posexplode_outer("places").alias("k", "place"))
+    start = (F.col("k") - 1) % F.greatest(F.size("w"), F.lit(1))
     equal = (F.col("place") == F.col("window_hash")) & (F.slice("w", F.col("at") + 1, F.col("length")) == F.col("window"))
-    found = begins.withColumn("at", first).join(F.broadcast(windows), equal, "left")
-    return found.where("k = 0 OR window_hash IS NOT NULL").select(
-        "doc_id", "text_hash", F.size("w").alias("n_words"), "at", "length", "items"
-    )
+    found = begins.withColumn("at", F.when(F.col("k") > 0, start).otherwise(0)).join(F.broadcast(windows), equal, "left")
+    return found.where("k = 0 OR window_hash IS NOT NULL").select("doc_id", "text_hash", F.size("w").alias("n_words"), "at", "length", "items")
 
 
 def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -75,18 +77,19 @@ def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     benchmark_windows(benchmark).write.parquet(path)
     windows = spark.read.parquet(path)
     by_length = {r["length"]: r["n"] for r in windows.groupBy("length").agg(F.count("*").alias("n")).collect()}  # ten rows at most
+    lengths = sorted(by_length) or [WINDOW_WORDS]
     parts = max(1, -(-sum(by_length.values()) // WINDOWS_AT_ONCE))
     texts = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), words("text").alias("w"))
     found = functools.reduce(
         DataFrame.union,
-        [_matches(texts, windows.where(F.pmod("window_hash", F.lit(parts)) == part), sorted(by_length)) for part in range(parts)],
+        [_matches(texts, windows.where(F.pmod("window_hash", F.lit(parts)) == part), lengths) for part in range(parts)],
     )
-    span = F.when(F.col("at") >= 0, F.struct(F.col("at").alias("start"), (F.col("at") + F.col("length")).alias("end")))
+    span = F.when(F.col("length").isNotNull(), F.struct(F.col("at").alias("start"), (F.col("at") + F.col("length")).alias("end")))
     by_document = found.groupBy("doc_id", "text_hash").agg(
         F.max("n_words").alias("n_words"),
         F.array_sort(F.collect_set(span)).alias("spans"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
-        (F.count_if(F.col("at") < 0) / parts).cast("int").alias("rows"),
+        (F.count_if(F.col("length").isNull()) / parts).cast("int").alias("rows"),
     )
     begin = F.struct(F.lit(0).alias("hit"), F.lit(0).alias("reach"))
     add = lambda sofar, s: F.struct(
