@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import heapq
 import io
+import itertools
 import json
 import unicodedata
 from collections import Counter
@@ -26,12 +27,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyframe.llm import tokenizer_folder
+from skyframe.llm.word_hashes import by_pieces
 from skyframe.sources.tables import load
 from skyframe.storage import new_id, run_folder, write_bytes
 
 LEXICON_WORDS = 50_000
-#: Words that a task remembers, or counts, before it starts anew.
-REMEMBERED = 200_000
+#: Runs between spaces that a task remembers, or counts, before it starts anew; texts that it splits at once.
+REMEMBERED, TEXTS_AT_ONCE = 300_000, 200
+
+
+def runs(text: str | None) -> list[str]:
+    """The runs between spaces and new lines. No word reaches beyond one, so a text's ids are those of its runs in order."""
+    return (text or "").replace("\n", " ").split(" ")
 
 
 def byte_letters() -> dict[int, str]:
@@ -175,13 +182,20 @@ def frequent_words(documents: DataFrame, definition: str, limit: int) -> list[st
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rules, seen = WordRules(definition), Counter()
-        table = lambda: pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())], ["word", "n"])
+
+        def table() -> pa.RecordBatch:
+            words = Counter()
+            for run, n in seen.items():
+                for word in rules.words(run):
+                    words[word] += n
+            seen.clear()
+            return pa.RecordBatch.from_arrays([pa.array(words.keys(), pa.string()), pa.array(words.values(), pa.int64())], ["word", "n"])
+
         for batch in batches:
             for text in batch["text"]:
-                seen.update(rules.words(text.as_py() or ""))
+                seen.update(runs(text.as_py()))
                 if len(seen) > REMEMBERED:
                     yield table()
-                    seen = Counter()
         yield table()
 
     words = documents.select("text").mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
@@ -200,41 +214,60 @@ def share_lexicon(spark: SparkSession, documents: DataFrame, definition: str, wo
     return name
 
 
+class Encoder:
+    """Encodes batches of texts; it looks new words up in the lexicon and remembers the ids of the runs it has seen."""
+
+    def __init__(self, rules: WordRules, lexicon: Lexicon):
+        self.rules, self.lexicon, self.memory = rules, lexicon, {}
+
+    def learn(self, new: set[str]) -> None:
+        split = {run: list(self.rules.words(run)) for run in new}
+        words = list({word for own in split.values() for word in own})
+        found = self.lexicon.lookup([word.encode() for word in words])
+        ids = {word: np.array(own or self.rules.merged(word), np.int32).tobytes() for word, own in zip(words, found)}
+        self.memory.update((run, b"".join([ids[word] for word in own])) for run, own in split.items())
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """A list of ids for each text."""
+        rows = []
+        for at in range(0, len(texts), TEXTS_AT_ONCE):
+            split = [runs(text) for text in texts.slice(at, TEXTS_AT_ONCE).to_pylist()]
+            seen = set(itertools.chain.from_iterable(split))
+            if len(self.memory) > REMEMBERED:
+                self.memory.clear()
+            self.learn(seen - self.memory.keys())
+            rows += [b"".join(map(self.memory.__getitem__, own)) for own in split]
+        ends = np.cumsum([0, *(len(row) // 4 for row in rows)])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(rows), np.int32)))
+
+
+class Decoder:
+    """Turns lists of ids into texts: the tokens as the vocabulary writes them, with a space between."""
+
+    def __init__(self, rules: WordRules):
+        names = {i: token for token, i in [*rules.vocabulary.items(), *rules.special.items()]}
+        self.tokens = pa.array([names.get(i) for i in range(max(names) + 1)])
+
+    def decode(self, ids: pa.Array) -> pa.Array:
+        return pc.binary_join(pa.ListArray.from_arrays(ids.offsets, self.tokens.take(ids.values)), " ")
+
+
 def encode(text: Column | str, definition: str, lexicon: str) -> Column:
-    """The ids of each text, as the tokenizer gives them without special tokens added."""
+    """A struct column: the ids of each text, as the tokenizer gives them without special tokens added, and the text they decode to."""
 
-    @F.arrow_udf("array<int>")
-    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        rules, known = WordRules(definition), Lexicon(np.load(SparkFiles.get(lexicon), mmap_mode="r"))
-        memory: dict[str, tuple[int, ...]] = {}
-        for texts in batches:
-            flat, ends = [], [0]
-            for text in texts:
-                words = list(rules.words(text.as_py() or ""))
-                if new := [w for w in set(words) if w not in memory]:
-                    if len(memory) + len(new) > REMEMBERED:
-                        memory, new = {}, list(set(words))
-                    memory.update((w, own or rules.merged(w)) for w, own in zip(new, known.lookup([w.encode() for w in new])))
-                own = [i for word in words for i in memory[word]]
-                flat.append(np.array(own, np.int32))
-                ends.append(ends[-1] + len(own))
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(flat) if flat else np.zeros(0, np.int32)))
-
-    return ids(text)
-
-
-def decode(ids: Column | str, definition: str) -> Column:
-    """The text of each row of ids, special tokens included: the tokens as the vocabulary writes them, with a space between."""
-
-    @F.arrow_udf("string")
-    def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
+    def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         rules = WordRules(definition)
-        names = {i: token for token, i in [*rules.vocabulary.items(), *rules.special.items()]}
-        tokens = pa.array([names.get(i) for i in range(max(names) + 1)])
-        for rows in batches:
-            yield pc.binary_join(pa.ListArray.from_arrays(rows.offsets, tokens.take(rows.values)), " ")
+        encoder, decoder = Encoder(rules, Lexicon(np.load(SparkFiles.get(lexicon), mmap_mode="r"))), Decoder(rules)
+
+        def both(texts: pa.Array) -> pa.Array:
+            ids = encoder.encode(texts)
+            return pa.StructArray.from_arrays([ids, decoder.decode(ids)], ["ids", "decoded"])
+
+        for texts in batches:
+            yield by_pieces(both, texts)
 
-    return text(ids)
+    return coded(text)
 
 
 def encoded(spark: SparkSession, documents: DataFrame, tokenizer: str | None = None) -> DataFrame:
@@ -242,8 +275,7 @@ def encoded(spark: SparkSession, documents: DataFrame, tokenizer: str | None = N
     with open(tokenizer or f"{tokenizer_folder()}/word_bpe_49k.json", encoding="utf-8") as file:
         definition = file.read()
     lexicon = share_lexicon(spark, documents, definition)
-    rows = documents.select("doc_id", encode("text", definition, lexicon).alias("ids"))
-    return rows.select("doc_id", "ids", decode("ids", definition).alias("decoded"))
+    return documents.select("doc_id", encode("text", definition, lexicon).alias("c")).select("doc_id", "c.ids", "c.decoded")
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:

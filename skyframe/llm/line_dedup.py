@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyframe.llm.word_hashes import SPACED, hashed_words, mix
+from skyframe.llm.word_hashes import SPACED, hashed_words, mix, pieces
 from skyframe.sources.tables import load
 from skyframe.storage import run_folder
 
@@ -67,8 +67,14 @@ def _tagged(hashes: np.ndarray, tag: np.ndarray | int) -> np.ndarray:
     return mix(hashes + mix(np.asarray(tag, np.uint64) + np.uint64(1))).view(np.int64)
 
 
-def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        for at, n in pieces(batch["text"]):
+            yield batch.slice(at, n)
+
+
+def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in _parts(batches):
         row, number, lines = _lines(batch["text"])
         words, bounds = hashed_words(lines, SPACED)
         first, end = bounds[:-1], bounds[1:]
@@ -100,7 +106,7 @@ _VARIANTS = "doc_id bigint, line_no int, role int, variant bigint, line string"
 
 def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every chosen line's variants. Role 0: one word is replaced, at a known place. Role 1: one word is left out. Role 2: none is."""
-    for batch in batches:
+    for batch in _parts(batches):
         chosen = batch["lines"]
         row, wanted = pc.list_parent_indices(chosen).to_numpy(), chosen.flatten().to_numpy()
         all_rows, _, lines = _lines(batch["text"])

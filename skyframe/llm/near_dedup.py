@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyframe.llm.components import components
-from skyframe.llm.word_hashes import hashed_words, mix, shingle_sets
+from skyframe.llm.word_hashes import hashed_words, mix, pieces, shingle_sets
 from skyframe.sources.tables import load
 from skyframe.storage import run_folder
 
@@ -63,8 +63,14 @@ def signatures(sets: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return out
 
 
-def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        for at, n in pieces(batch["text"]):
+            yield batch.slice(at, n)
+
+
+def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in _parts(batches):
         sets, bounds = shingle_sets(*hashed_words(batch["text"]), WORDS)
         sizes = np.diff(bounds)
         full = np.flatnonzero(sizes)
@@ -182,7 +188,7 @@ def confirmed_links(groups: DataFrame, documents: DataFrame, path: str) -> DataF
     """
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             sets, bounds = shingle_sets(*hashed_words(batch["text"]), WORDS)
             shingles = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(sets.view(np.int64)))
             yield pa.RecordBatch.from_arrays([batch["node"], batch["root"], shingles], ["node", "root", "shingles"])

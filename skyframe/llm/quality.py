@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyframe.llm.word_hashes import SPACED, hashed_words, text_buffer
+from skyframe.llm.word_hashes import SPACED, by_pieces, hashed_words, pieces, text_buffer
 from skyframe.sources.tables import load
 
 BINS = 64
@@ -132,7 +132,7 @@ def fit(documents: DataFrame, labels: DataFrame, sample: int = 20_000) -> Forest
 
     @F.arrow_udf("array<double>")
     def numbers(texts: pa.Array) -> pa.Array:
-        rows = statistics(texts)
+        rows = np.concatenate([statistics(texts.slice(at, n)) for at, n in pieces(texts)] or [statistics(texts)])
         return pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]), pa.array(rows.ravel()))
 
     found = documents.join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled_id"))  # at most ``sample`` narrow rows
@@ -146,7 +146,7 @@ def quality_score(forest: Forest, text: Column | str) -> Column:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(forest.scores(statistics(texts)))
+        return by_pieces(lambda part: pa.array(forest.scores(statistics(part))), texts)
 
     return score(text)
 

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyframe.llm.word_hashes import ALPHANUMERIC, hashed_words
+from skyframe.llm.word_hashes import ALPHANUMERIC, by_pieces, hashed_words
 from skyframe.sources.tables import load
 from skyframe.storage import run_folder
 
@@ -65,14 +65,17 @@ def labelled_features(documents: DataFrame, labels: DataFrame, sample: int) -> D
         .limit(sample)
     )
 
-    @F.arrow_udf("struct<features: array<int>, counts: array<int>>")
-    def sparse(texts: pa.Array) -> pa.Array:
+    def counted(texts: pa.Array) -> pa.Array:
         numbers, bounds = text_features(texts)
         parts = [np.unique(numbers[a:b], return_counts=True) for a, b in zip(bounds[:-1], bounds[1:])]
         ends = pa.array(np.cumsum([0, *(len(f) for f, _ in parts)]), pa.int32())
         flat = [np.concatenate([p[k] for p in parts] or [np.zeros(0)]).astype(np.int32) for k in (0, 1)]
         return pa.StructArray.from_arrays([pa.ListArray.from_arrays(ends, pa.array(x)) for x in flat], ["features", "counts"])
 
+    @F.arrow_udf("struct<features: array<int>, counts: array<int>>")
+    def sparse(texts: pa.Array) -> pa.Array:
+        return by_pieces(counted, texts)
+
     rows = documents.join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled_id"))  # at most ``sample`` narrow rows
     return rows.select("label", sparse("text").alias("x")).select("label", "x.features", "x.counts")
 
@@ -152,8 +155,7 @@ def severity(model: SeverityModel, text: Column | str) -> Column:
     """A struct column: ``severity`` (expected grade, 0 to 3) and ``toxic_chance`` (that the grade is over 0)."""
     weights, cuts = model.weights, model.cuts
 
-    @F.arrow_udf("struct<severity: double, toxic_chance: double>")
-    def grade(texts: pa.Array) -> pa.Array:
+    def graded(texts: pa.Array) -> pa.Array:
         numbers, bounds = text_features(texts)
         scores = np.zeros(len(texts))
         for i, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())):
@@ -165,6 +167,10 @@ def severity(model: SeverityModel, text: Column | str) -> Column:
         chances = SeverityModel(weights, cuts).exceedance(scores)
         return pa.StructArray.from_arrays([pa.array(chances.sum(1)), pa.array(chances[:, 0])], ["severity", "toxic_chance"])
 
+    @F.arrow_udf("struct<severity: double, toxic_chance: double>")
+    def grade(texts: pa.Array) -> pa.Array:
+        return by_pieces(graded, texts)
+
     return grade(text)
 
 

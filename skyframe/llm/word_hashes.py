@@ -7,6 +7,8 @@ long text costs eight bytes per word and not a multiple of its length.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -60,6 +62,21 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8), offsets
 
 
+def pieces(texts: pa.Array, size: int = 4 << 20) -> Iterator[tuple[int, int]]:
+    """Start and number of texts for parts of about ``size`` bytes, so that a batch of long texts isn't worked on at once."""
+    _, offsets = text_buffer(texts)
+    at = 0
+    while at < len(texts):
+        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, "right")) - 1)
+        yield at, to - at
+        at = to
+
+
+def by_pieces(function: Callable[[pa.Array], pa.Array], texts: pa.Array) -> pa.Array:
+    """``function`` of all texts, part by part."""
+    return pa.concat_arrays([function(texts.slice(at, n)) for at, n in pieces(texts)] or [function(texts)])
+
+
 def hashed_words(
     texts: pa.Array, classes: np.ndarray = SPACED, stem: int | None = None
 ) -> tuple[np.ndarray, np.ndarray]:
