@@ -21,6 +21,8 @@ from skyframe.llm.word_hashes import SPACED, by_pieces, hashed_words, pieces, te
 from skyframe.sources.tables import load
 
 BINS = 64
+#: Statistics of a text.
+WIDTH = 14
 
 
 def _kinds_of_bytes() -> np.ndarray:
@@ -40,7 +42,7 @@ def statistics(texts: pa.Array) -> np.ndarray:
     """A row of numbers for each text."""
     data, offsets = text_buffer(texts)
     words, bounds = hashed_words(texts, SPACED)
-    out = np.zeros((len(texts), 14))
+    out = np.zeros((len(texts), WIDTH))
     for i, text in enumerate(zip(offsets[:-1], offsets[1:], bounds[:-1], bounds[1:])):
         a, b, first, last = map(int, text)
         if a == b:
@@ -135,9 +137,9 @@ def fit(documents: DataFrame, labels: DataFrame, sample: int = 20_000) -> Forest
         rows = np.concatenate([statistics(texts.slice(at, n)) for at, n in pieces(texts)] or [statistics(texts)])
         return pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]), pa.array(rows.ravel()))
 
-    found = documents.join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled_id"))  # at most ``sample`` narrow rows
-    table = found.select("label", numbers(documents["text"]).alias("x")).toArrow()
-    rows = table["x"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(table.num_rows, -1)
+    found = documents.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled_id"))  # at most ``sample`` narrow rows
+    table = found.select("label", numbers("text").alias("x")).toArrow()
+    rows = table["x"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(table.num_rows, WIDTH)
     return grow(rows, table["label"].to_numpy())
 
 

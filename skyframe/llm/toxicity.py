@@ -76,7 +76,7 @@ def labelled_features(documents: DataFrame, labels: DataFrame, sample: int) -> D
     def sparse(texts: pa.Array) -> pa.Array:
         return by_pieces(counted, texts)
 
-    rows = documents.join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled_id"))  # at most ``sample`` narrow rows
+    rows = documents.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled_id"))  # at most ``sample`` narrow rows
     return rows.select("label", sparse("text").alias("x")).select("label", "x.features", "x.counts")
 
 
