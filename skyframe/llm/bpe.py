@@ -15,6 +15,7 @@ import io
 import itertools
 import json
 import unicodedata
+from array import array
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
@@ -32,8 +33,10 @@ from skyframe.sources.tables import load
 from skyframe.storage import new_id, run_folder, write_bytes
 
 LEXICON_WORDS = 50_000
-#: Runs between spaces that a task remembers, or counts, before it starts anew; texts that it splits at once.
+#: Runs between spaces, and words, that a task remembers, or counts, before it starts anew; texts that it splits at once.
 REMEMBERED, TEXTS_AT_ONCE = 300_000, 200
+#: Letters up to which a word's pairs are searched one by one.
+SHORT_WORD = 32
 
 
 def runs(text: str | None) -> list[str]:
@@ -77,6 +80,8 @@ class WordRules:
             return (self.special[word],)
         parts: list[str | None] = [self.letters[b] for b in word.encode()]
         parts[-1] += self.end
+        if len(parts) <= SHORT_WORD:
+            return self._merged_by_scan(parts)
         before, after = list(range(-1, len(parts) - 1)), list(range(1, len(parts) + 1))
         pair = lambda i: (parts[i], parts[after[i]])
         queue = [(self.ranks[pair(i)], i, pair(i)) for i in range(len(parts) - 1) if pair(i) in self.ranks]
@@ -95,6 +100,20 @@ class WordRules:
                     heapq.heappush(queue, (self.ranks[pair(k)], k, pair(k)))
         return tuple(self.vocabulary[part] for part in parts if part is not None)
 
+    def _merged_by_scan(self, parts: list[str]) -> tuple[int, ...]:
+        """As ``merged``, by a search through all pairs before each merge: faster for few letters, quadratic for many."""
+        rank, none = self.ranks.get, len(self.ranks)
+        ranks = [rank(pair, none) for pair in zip(parts, parts[1:])]
+        while ranks and (least := min(ranks)) < none:
+            i = ranks.index(least)
+            parts[i : i + 2] = [parts[i] + parts[i + 1]]
+            del ranks[i]
+            if i:
+                ranks[i - 1] = rank((parts[i - 1], parts[i]), none)
+            if i < len(ranks):
+                ranks[i] = rank((parts[i], parts[i + 1]), none)
+        return tuple([self.vocabulary[part] for part in parts])
+
 
 def compile_lexicon(entries: Iterable[tuple[bytes, tuple[int, ...]]]) -> np.ndarray:
     """The minimal acyclic transducer of (word, ids) entries, given in the order of their words, as one array of 32-bit numbers.
@@ -215,17 +234,19 @@ def share_lexicon(spark: SparkSession, documents: DataFrame, definition: str, wo
 
 
 class Encoder:
-    """Encodes batches of texts; it looks new words up in the lexicon and remembers the ids of the runs it has seen."""
+    """Encodes batches of texts; it looks new words up in the lexicon and remembers the ids of the words and runs it has seen."""
 
     def __init__(self, rules: WordRules, lexicon: Lexicon):
-        self.rules, self.lexicon, self.memory = rules, lexicon, {}
+        self.rules, self.lexicon, self.memory, self.words = rules, lexicon, {}, {}
 
     def learn(self, new: set[str]) -> None:
+        if len(self.words) > REMEMBERED:
+            self.words.clear()
         split = {run: list(self.rules.words(run)) for run in new}
-        words = list({word for own in split.values() for word in own})
+        words = list(set(itertools.chain.from_iterable(split.values())) - self.words.keys())
         found = self.lexicon.lookup([word.encode() for word in words])
-        ids = {word: np.array(own or self.rules.merged(word), np.int32).tobytes() for word, own in zip(words, found)}
-        self.memory.update((run, b"".join([ids[word] for word in own])) for run, own in split.items())
+        self.words.update((word, array("i", own or self.rules.merged(word)).tobytes()) for word, own in zip(words, found))
+        self.memory.update((run, b"".join([self.words[word] for word in own])) for run, own in split.items())
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """A list of ids for each text."""
