@@ -16,7 +16,7 @@ from skyframe.sources import tables
 from skyframe.sources.keyed import write_records
 
 # The full window: every hour, day and time passes.
-FULL_WINDOW = {"before_hour": 0, "after_hour": 4_000_000_000, "before_time": 0, "after_time": 2_147_483_647}
+FULL_WINDOW = {"before_hour": -(2**62), "after_hour": 2**62, "before_time": -(2**31), "after_time": 2**31}
 
 ENDPOINT_COLUMNS_SQL = (
     "icao24, callsign, lat2, lon2, alt2, hour, firstseen, estdepartureairport, lastseen, "
@@ -36,12 +36,12 @@ WITH o AS (
   SELECT f.icao24, f.callsign, f.firstseen, f.lastseen, f.estdepartureairport, f.estarrivalairport, f.day,
          t.p.latitude AS lat1, t.p.longitude AS lon1, t.p.altitude AS alt1
   FROM flight_estimates f, (SELECT unnest(f.track) AS p) t
-  WHERE f.day BETWEEN 0 AND 4000000000 AND t.p.time = f.firstseen
+  WHERE f.day IS NOT NULL AND t.p.time = f.firstseen
 )
 SELECT s.icao24, s.callsign, s.lat AS lat2, s.lon AS lon2, s.baroaltitude AS alt2, s.hour,
        o.firstseen, o.estdepartureairport, o.lastseen, o.estarrivalairport, o.day, o.lat1, o.lon1, o.alt1
 FROM state_vectors s JOIN o ON s.icao24 = o.icao24 AND s.callsign = o.callsign AND s.time = o.lastseen
-WHERE s.hour >= 0 AND s.hour < 4000000000 AND s.time >= 0 AND s.time < 2147483647
+WHERE s.hour IS NOT NULL
 """
 
 
@@ -55,7 +55,7 @@ FLIGHT_ORIGINS_SQL = """
 SELECT f.icao24, f.callsign, f.firstseen, f.lastseen, f.estdepartureairport, f.estarrivalairport, f.day,
        t.p.time AS t1, t.p.latitude AS lat1, t.p.longitude AS lon1, t.p.altitude AS alt1
 FROM flight_estimates f, (SELECT unnest(f.track) AS p) t
-WHERE f.day BETWEEN 0 AND 4000000000 AND t.p.time = f.firstseen
+WHERE f.day IS NOT NULL AND t.p.time = f.firstseen
 """
 
 
@@ -157,8 +157,7 @@ SELECT f.icao24, f.callsign, e.lat AS lat2, e.lon AS lon2, e.baroaltitude AS alt
 FROM f
 JOIN k o ON o.icao24 = f.icao24 AND o.callsign = f.callsign AND o.time = f.firstseen
 JOIN k e ON e.icao24 = f.icao24 AND e.callsign = f.callsign AND e.time = f.lastseen
-WHERE f.day BETWEEN 0 AND 4000000000 AND e.hour >= 0 AND e.hour < 4000000000
-  AND e.time >= 0 AND e.time < 2147483647
+WHERE f.day IS NOT NULL AND e.hour IS NOT NULL
 """
 
 

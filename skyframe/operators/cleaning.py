@@ -156,7 +156,7 @@ def _fits_decimal(c: Column, precision: int, scale: int) -> Column:
 
 def typed_state_table(df: DataFrame) -> DataFrame:
     """The narrower typed projection: values the target types cannot hold become null."""
-    squawk = F.when(F.col("squawk").rlike("^[0-9]+$"), F.col("squawk").try_cast("int"))
+    squawk = F.when(F.col("squawk").rlike(r"^[0-9]+\z"), F.col("squawk").try_cast("int"))
     return df.select(
         F.col("time").cast("bigint").alias("et"),
         F.when(F.length("icao24") <= 20, F.col("icao24")).alias("icao24"),

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from skyframe.functions.text import to_double
 from skyframe.schemas import REQUIRED_FIELDS, STATE_COLUMNS, STATE_FIELDS
 
 STATE_PREFIX = "state_vectors:"
@@ -84,9 +85,9 @@ def parse_field(name: str, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.BooleanType):
         return F.when(v == F.lit("true"), F.lit(True)).when(v == F.lit("false"), F.lit(False))
     if isinstance(dtype, T.IntegerType):
-        return F.when(v.rlike(r"^[+-]?[0-9]+$"), v.try_cast("int"))
+        return F.when(v.rlike(r"^[+-]?[0-9]+\z"), v.try_cast("int"))
     if isinstance(dtype, T.DoubleType):
-        return v.try_cast("double")
+        return to_double(v)
     return v
 
 

@@ -32,8 +32,8 @@ def contract_report(states: DataFrame) -> DataFrame:
     NaN compares greater than every number in Spark, so the order rule guards each comparison with an
     explicit NaN test (a comparison with NaN counts as false).
     """
-    icao_bad = F.col("icao24").isNull() | ~F.col("icao24").rlike("^[0-9a-f]{6}$")
-    squawk_bad = F.col("squawk").isNotNull() & ~F.col("squawk").rlike("^[0-7]{4}$")
+    icao_bad = F.col("icao24").isNull() | ~F.col("icao24").rlike(r"^[0-9a-f]{6}\z")
+    squawk_bad = F.col("squawk").isNotNull() & ~F.col("squawk").rlike(r"^[0-7]{4}\z")
     t = F.col("time").cast("double")
     order_bad = (
         (_not_nan("lastcontact") & F.col("time").isNotNull() & (t <= F.col("lastcontact")))

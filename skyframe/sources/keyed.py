@@ -7,13 +7,14 @@ partition's records in batches through a client the caller provides; nothing is
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Iterable
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from skyframe.storage import exists
+
 RECORD_SCHEMA = T.StructType(
     [
         T.StructField("key", T.StringType(), True),
@@ -32,10 +33,7 @@ class KeyValueClient(Protocol):
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """The records of a file-backed target; an absent target reads as empty."""
-    from skyframe.storage import to_local_path
-
-    local = to_local_path(path)
-    if "://" not in path and not os.path.exists(local):
+    if not exists(spark, path):
         return spark.createDataFrame([], RECORD_SCHEMA)
     return spark.read.schema(RECORD_SCHEMA).parquet(path)
 

@@ -28,7 +28,8 @@ from skyframe import storage
 from skyframe.operators import cleaning
 from skyframe.schemas import TABLE_COLUMNS, TABLE_SCHEMA
 
-LATENESS = "4 hours"
+# Vectors may come four hours after their hourly file was due; a file spans an hour, and a gap may bridge two of them.
+LATENESS = "5 hours 5 minutes"
 SESSION_GAP_S = 300
 
 

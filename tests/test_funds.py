@@ -91,3 +91,15 @@ def test_fetch_records_status_and_body(spark, tmp_dir):
     missing = got[f"file://{tmp_dir}/absent.json"]
     assert missing.status_code is None and missing.body is None and missing.error
     assert len(got) == 2
+
+
+def test_only_one_whole_object_is_parsed_and_numbers_keep_their_sign(spark):
+    t = dt.datetime(2031, 5, 10, tzinfo=UTC)
+    # Made-up bodies for the test.
+    bodies = {
+        "text after": '{"status":"SUCCESS"} x }', "two": '{"a": 1} {"b": 2}', "two listed": '{"a": 1}, {"b": 2}', "cut": '{"a": {"b": 2}',
+        "empty": "", "spaces": ' {"a": 1}\n', "number": '{"meta": {"scheme_code": -5}}', "text": '{"meta": {"scheme_code": "-5"}}',
+    }
+    got = {r.url: r for r in funds.parse_responses(_responses(spark, [(k, t, 200, v) for k, v in bodies.items()])).collect()}
+    assert {k for k, r in got.items() if r.parsed} == {"spaces", "number", "text"}
+    assert got["number"].meta.scheme_code == -5 and got["text"].meta.scheme_code is None
