@@ -131,8 +131,11 @@ def _linked(key: tuple, table: pa.Table, near: Callable[[int, np.ndarray], np.nd
 
 
 def _by_signature(key: tuple, table: pa.Table) -> pa.Table:
-    own = table["postings"].combine_chunks().flatten().to_numpy().astype(np.uint32).reshape(-1, COORDINATES)
-    return _linked(key, table, lambda i, others: (own[others] == own[i]).sum(1) >= MATCHES)
+    lists = table["postings"].combine_chunks()
+    postings = lists.flatten().to_numpy()
+    own = np.full((len(lists), COORDINATES), -1, np.int64)  # -1 where no other set has the same value
+    own[pc.list_parent_indices(lists).to_numpy(), postings >> 32] = postings
+    return _linked(key, table, lambda i, others: ((own[others] == own[i]) & (own[i] >= 0)).sum(1) >= MATCHES)
 
 
 def _by_set(key: tuple, table: pa.Table) -> pa.Table:
@@ -167,17 +170,18 @@ def candidate_links(sets: DataFrame) -> DataFrame:
     postings = sets.select("node", F.explode("postings").alias("posting"))
     lists = postings.groupBy("posting").agg(F.count("*").alias("members")).where("members > 1")
     # What a set has in lists of its own comes first in the order by length and needs no merging.
-    merged = (
+    shared = (
         postings.join(lists, "posting")
         .groupBy("node")
         .agg(F.array_sort(F.collect_list(F.struct("members", "posting"))).alias("lists"))
         .where(F.size("lists") >= MATCHES)
-        .select("node", F.explode(F.slice("lists", F.lit(1), F.size("lists") - (MATCHES - 1))).alias("list"))
-        .select("node", "list.posting")
     )
+    shortest = F.slice("lists", F.lit(1), F.size("lists") - (MATCHES - 1))
+    merged = shared.select("node", F.explode(shortest).alias("list")).select("node", "list.posting")
     members = F.struct(F.count("*").alias("n"), F.min("node"), F.max("node"), F.bit_xor(F.xxhash64("node")))
     once = merged.groupBy("posting").agg(members.alias("members")).where("members.n > 1").groupBy("members").agg(F.min("posting").alias("posting"))
-    rows = merged.join(once.select("posting", F.ceil(F.col("members.n") / LIST_BLOCK).alias("blocks")), "posting").join(sets, "node")
+    rows = merged.join(once.select("posting", F.ceil(F.col("members.n") / LIST_BLOCK).alias("blocks")), "posting")
+    rows = rows.join(shared.select("node", F.col("lists.posting").alias("postings")), "node")
     return _in_blocks(rows, "blocks").groupBy("posting", "low", "high").applyInArrow(_by_signature, "a bigint, b bigint")
 
 
