@@ -83,8 +83,8 @@ def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row[full] = np.arange(len(full))
         row = pa.array(row, mask=sizes == 0)
         postings = pa.ListArray.from_arrays(pa.array(np.arange(len(full) + 1, dtype=np.int32) * COORDINATES), pa.array(postings.ravel()))
-        columns = [batch["doc_id"], pa.array(sizes), _binary(keys).take(row), postings.take(row)]
-        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_key", "postings"])
+        columns = [batch["doc_id"], batch["text_hash"], pa.array(sizes), _binary(keys).take(row), postings.take(row)]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "n_shingles", "set_key", "postings"])
 
 
 def _binary(rows: np.ndarray) -> pa.Array:
@@ -205,7 +205,7 @@ def confirmed_links(groups: DataFrame, documents: DataFrame, path: str) -> DataF
 
 
 def grouped(spark: SparkSession, documents: DataFrame) -> DataFrame:
-    """For every row of ``documents`` its doc_id, n_shingles, component_id and whether it is the one of its group that stays."""
+    """For every row of ``documents`` its doc_id, text_hash, n_shingles, component_id and whether it is the one of its group that stays."""
     work = run_folder(spark, "near_dedup")
 
     def kept(rows: DataFrame, name: str) -> DataFrame:
@@ -213,7 +213,8 @@ def grouped(spark: SparkSession, documents: DataFrame) -> DataFrame:
         return spark.read.parquet(f"{work}/{name}")
 
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    described = kept(texts.mapInArrow(_described, "doc_id bigint, n_shingles bigint, set_key binary, postings array<bigint>"), "described")
+    hashed = texts.withColumn("text_hash", F.xxhash64("text"))
+    described = kept(hashed.mapInArrow(_described, "doc_id bigint, text_hash bigint, n_shingles bigint, set_key binary, postings array<bigint>"), "described")
     own = described.where("set_key IS NOT NULL").groupBy("set_key").agg(F.min("doc_id").alias("node"))
     own = kept(own.where("node IS NOT NULL"), "sets")
     first = described.where("doc_id IS NOT NULL").select(F.col("doc_id").alias("node"), "set_key", "postings")
@@ -223,16 +224,18 @@ def grouped(spark: SparkSession, documents: DataFrame) -> DataFrame:
     named = kept(own.join(roots, "node", "left").select("set_key", F.coalesce("root", "node").alias("component_id")), "named")
     component = F.coalesce("component_id", "doc_id")
     return described.join(named, "set_key", "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept")
+        "doc_id", "text_hash", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept")
     )
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document of the table."""
-    return grouped(spark, load(spark, data_dir, "documents"))
+    return grouped(spark, load(spark, data_dir, "documents")).drop("text_hash")
 
 
 def without_near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
     """``documents`` with one document, the one with the smallest id, of each group."""
-    dropped = grouped(spark, documents).where("NOT kept").select(F.col("doc_id").alias("dropped_id"))
-    return documents.join(dropped, documents["doc_id"].eqNullSafe(F.col("dropped_id")), "left_anti")
+    dropped = grouped(spark, documents).where("NOT kept").select(F.col("doc_id").alias("dropped_id"), F.col("text_hash").alias("dropped_hash"))
+    # Rows without an id differ by their text only.
+    same = documents["doc_id"].eqNullSafe(F.col("dropped_id")) & (F.xxhash64(documents["text"]) == F.col("dropped_hash"))
+    return documents.join(dropped, same, "left_anti")

@@ -27,5 +27,11 @@ def test_later_batches_lose_against_the_index(spark, tmp_dir):
         assert [r.doc_id for r in exact_dedup.without_copies(spark, second, index).collect()] == [2]
 
 
+def test_only_the_copy_goes_where_ids_are_missing_or_repeated(spark, tmp_dir):
+    rows = [(1, "a"), (None, "a"), (None, "b"), (2, "a"), (2, "c")]
+    rest = exact_dedup.without_copies(spark, documents(spark, rows), f"{tmp_dir}/index").collect()
+    assert sorted((str(r.doc_id), r.text) for r in rest) == [("1", "a"), ("2", "c"), ("None", "b")]
+
+
 def test_empty_table(spark, tmp_dir):
     assert exact_dedup.without_copies(spark, documents(spark, []), f"{tmp_dir}/index").count() == 0

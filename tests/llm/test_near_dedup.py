@@ -47,6 +47,12 @@ def test_odd_rows_and_columns_stay_as_they_are(spark):
     assert near_dedup.without_near_duplicates(spark, documents(spark, [])).count() == 0
 
 
+def test_only_the_copy_goes_where_ids_are_missing(spark):
+    rows = [(1, sentence(0)), (None, sentence(0)), (None, sentence(1000))]
+    rest = near_dedup.without_near_duplicates(spark, documents(spark, rows)).collect()
+    assert sorted((str(r.doc_id), r.text) for r in rest) == [("1", sentence(0)), ("None", sentence(1000))]
+
+
 def test_components_of_a_long_path(spark, tmp_dir):
     edges = spark.createDataFrame([(i, i + 1) for i in range(1, 60)] + [(100, 101)], "a bigint, b bigint")
     found = {r.node: r.root for r in components(spark, edges, tmp_dir + "/c").collect()}
