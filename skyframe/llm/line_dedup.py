@@ -6,7 +6,8 @@ grouping that keeps only the earliest line of each, so a variant that very many
 The line found that way is then checked word by word.
 
 To emit few variants, a line takes part only if another line has the same first or last half: one changed word leaves one of the halves as
-it was. Lines of fewer than ``LEAST_WORDS`` words are compared for equality only, and lines without words are never repeated ones.
+it was. The changed word may be one in ``WORDS_PER_CHANGE`` of the longer line at most, so "first one" doesn't repeat "first only". Lines without
+words are never repeated ones.
 
 Order is by doc_id, then line number. Null texts have no lines. A row that repeats a doc_id continues no line of the other: equal positions count
 as one. Rows without doc_id come last.
@@ -26,7 +27,7 @@ from skyframe.llm.word_hashes import SPACED, hashed_words, mix, pieces
 from skyframe.sources.tables import load
 from skyframe.storage import run_folder
 
-LEAST_WORDS = 8
+WORDS_PER_CHANGE = 3
 
 _BASE = 0xD6E8FEB86659FD93
 
@@ -116,11 +117,13 @@ def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n = end - first
         line = np.repeat(np.arange(len(n)), n)
         at = np.arange(len(words))
+        long = n[line] >= WORDS_PER_CHANGE  # a shorter line can only be what a longer one is without a word
         less = sequences.without(first[line], end[line], at)
         replaced = _tagged(less, 4 * (n[line] * (1 << 20) + at - first[line]) + 1)
         # Equal neighbours give equal variants; one of them is enough.
         fresh = np.concatenate([[True], (less[1:] != less[:-1]) | (line[1:] != line[:-1])])[: len(less)]
-        parts = [(line, replaced, 0), (line[fresh], _tagged(less, 4 * (n[line] - 1))[fresh], 1), (np.arange(len(n)), _tagged(sequences.run(first, end), 4 * n), 2)]
+        fresh &= long
+        parts = [(line[long], replaced[long], 0), (line[fresh], _tagged(less, 4 * (n[line] - 1))[fresh], 1), (np.arange(len(n)), _tagged(sequences.run(first, end), 4 * n), 2)]
         for own, variant, role in parts:
             source = pa.array(own)
             text = lines.take(source) if role == 2 else pa.nulls(len(own), pa.string())
@@ -131,14 +134,14 @@ def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def one_word_apart(left: str, right: str) -> bool:
-    """Whether one inserted, deleted or replaced word at most makes the lines equal."""
+    """Whether the lines are equal, or one inserted, deleted or replaced word makes them so and is a small enough part of the longer one."""
     fold = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
     a, b = (x.translate(fold).encode().split() for x in (left, right))
     if abs(len(a) - len(b)) > 1:
         return False
     start = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
     skip = (start + (len(a) >= len(b)), start + (len(b) >= len(a)))
-    return a[skip[0] :] == b[skip[1] :]
+    return a == b or (max(len(a), len(b)) >= WORDS_PER_CHANGE and a[skip[0] :] == b[skip[1] :])
 
 
 def _position(prefix: str = "") -> F.Column:
@@ -148,7 +151,9 @@ def _position(prefix: str = "") -> F.Column:
 def near_earlier_lines(documents: DataFrame, lines: DataFrame, path: str) -> DataFrame:
     """For distinct ``lines`` (first, n_words, halves) the earliest other one that is one word apart and comes before: columns first, near."""
     spark = documents.sparkSession
-    halves = lines.where(F.col("n_words") >= LEAST_WORDS).select("first", F.explode("halves").alias("half"))
+    # The last two halves are those for a partner with one word more, the only one that a line just below the bound can have.
+    partners = F.when(F.col("n_words") >= WORDS_PER_CHANGE, F.col("halves")).otherwise(F.slice("halves", 3, 2))
+    halves = lines.where(F.col("n_words") >= WORDS_PER_CHANGE - 1).select("first", F.explode(partners).alias("half"))
     shared = halves.groupBy("half").agg(F.count_distinct("first").alias("n")).where("n > 1").select("half")
     chosen = halves.join(shared, "half").select("first").distinct().groupBy("first.doc_id").agg(F.array_sort(F.collect_list("first.line_no")).alias("lines"))
     texts = documents.select("doc_id", "text").join(chosen, "doc_id")

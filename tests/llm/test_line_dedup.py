@@ -13,6 +13,12 @@ def test_earliest_of_equal_and_near_lines_stays(spark):
     assert found == {(2, 0): (1, 0, True), (3, 0): (1, 0, False), (4, 0): (1, 0, False), (5, 0): (1, 0, False), (6, 0): (3, 0, False), (7, 0): (1, 1, True)}
 
 
+def test_short_lines_one_word_apart(spark):
+    rows = [(1, "Home News About Contact"), (2, "Home News Imprint Contact"), (3, "all rights reserved"), (4, "rights reserved"), (5, "rights waived"), (6, "home")]
+    found = {(r.doc_id, r.keep_doc_id, r.equal) for r in line_dedup.repeated(spark, documents(spark, rows)).collect()}
+    assert found == {(2, 1, False), (4, 3, False)}
+
+
 def test_odd_rows_and_columns_stay_as_they_are(spark):
     table = documents(spark, odd_texts())
     rest = line_dedup.without_repeated_lines(spark, table)
