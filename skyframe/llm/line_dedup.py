@@ -9,8 +9,8 @@ To emit few variants, a line takes part only if another line has the same first
 it was. The changed word may be one in ``WORDS_PER_CHANGE`` of the longer line at most, so "first one" doesn't repeat "first only". Lines without
 words are never repeated ones.
 
-Order is by doc_id, then line number. Null texts have no lines. A row that repeats a doc_id continues no line of the other: equal positions count
-as one. Rows without doc_id come last.
+Order is by doc_id, then line number; rows without doc_id come last. Rows that share an id, or have none, are told apart by a hash of their text.
+Rows that repeat an id and its text count as one. Null texts have no lines.
 """
 
 from __future__ import annotations
@@ -28,6 +28,9 @@ from skyframe.sources.tables import load
 from skyframe.storage import run_folder
 
 WORDS_PER_CHANGE = 3
+#: What names a row of the documents, in order, without nulls.
+ROW = ["no_id", "doc_id", "text_hash"]
+_ROW = "no_id boolean, doc_id bigint, text_hash bigint"
 
 _BASE = 0xD6E8FEB86659FD93
 
@@ -91,18 +94,18 @@ def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         halves = pa.array(np.stack(halves, 1).ravel())
         yield pa.RecordBatch.from_arrays(
             [
-                batch["doc_id"].take(pa.array(row)),
+                *[batch[c].take(pa.array(row)) for c in ROW],
                 pa.array(number, pa.int32()),
                 pa.array(n, pa.int32()),
                 pa.array(_tagged(whole, n)),
                 pa.array(_tagged(other, n)),
                 pa.ListArray.from_arrays(pa.array(np.arange(len(n) + 1, dtype=np.int32) * 4), halves),
             ],
-            ["doc_id", "line_no", "n_words", "key", "key2", "halves"],
+            [*ROW, "line_no", "n_words", "key", "key2", "halves"],
         ).filter(pa.array(n > 0))
 
 
-_VARIANTS = "doc_id bigint, line_no int, role int, variant bigint, line string"
+_VARIANTS = f"{_ROW}, line_no int, role int, variant bigint, line string"
 
 
 def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,8 +131,11 @@ def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             source = pa.array(own)
             text = lines.take(source) if role == 2 else pa.nulls(len(own), pa.string())
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].take(pa.array(row[own])), pa.array(wanted[own], pa.int32()), pa.array(np.full(len(own), role, np.int32)), pa.array(variant), text.cast(pa.string())],
-                ["doc_id", "line_no", "role", "variant", "line"],
+                [
+                    *[batch[c].take(pa.array(row[own])) for c in ROW],
+                    pa.array(wanted[own], pa.int32()), pa.array(np.full(len(own), role, np.int32)), pa.array(variant), text.cast(pa.string()),
+                ],
+                [*ROW, "line_no", "role", "variant", "line"],
             )
 
 
@@ -144,21 +150,26 @@ def one_word_apart(left: str, right: str) -> bool:
     return a == b or (max(len(a), len(b)) >= WORDS_PER_CHANGE and a[skip[0] :] == b[skip[1] :])
 
 
-def _position(prefix: str = "") -> F.Column:
-    return F.struct(F.col(f"{prefix}doc_id").alias("doc_id"), F.col(f"{prefix}line_no").alias("line_no"))
+def _position() -> F.Column:
+    return F.struct(*ROW, "line_no")
+
+
+def _id(prefix: str = "") -> F.Column:
+    """The row's doc_id as the documents have it."""
+    return F.when(~F.col(f"{prefix}no_id"), F.col(f"{prefix}doc_id"))
 
 
 def near_earlier_lines(documents: DataFrame, lines: DataFrame, path: str) -> DataFrame:
-    """For distinct ``lines`` (first, n_words, halves) the earliest other one that is one word apart and comes before: columns first, near."""
+    """For distinct ``lines`` (first, n_words, halves) of ``documents`` (``ROW``, text) the earliest other one that is one word apart and comes before: columns first, near."""
     spark = documents.sparkSession
     # The last two halves are those for a partner with one word more, the only one that a line just below the bound can have.
     partners = F.when(F.col("n_words") >= WORDS_PER_CHANGE, F.col("halves")).otherwise(F.slice("halves", 3, 2))
     halves = lines.where(F.col("n_words") >= WORDS_PER_CHANGE - 1).select("first", F.explode(partners).alias("half"))
     shared = halves.groupBy("half").agg(F.count_distinct("first").alias("n")).where("n > 1").select("half")
-    chosen = halves.join(shared, "half").select("first").distinct().groupBy("first.doc_id").agg(F.array_sort(F.collect_list("first.line_no")).alias("lines"))
-    texts = documents.select("doc_id", "text").join(chosen, "doc_id")
+    chosen = halves.join(shared, "half").select("first").distinct().groupBy(*[F.col(f"first.{c}").alias(c) for c in ROW]).agg(F.array_sort(F.collect_list("first.line_no")).alias("lines"))
+    texts = documents.join(chosen, ROW)
     texts.mapInArrow(_variants, _VARIANTS).write.partitionBy("role").parquet(path)
-    rows = spark.read.schema("doc_id bigint, line_no int, variant bigint, line string, role int").parquet(path)
+    rows = spark.read.schema(f"{_ROW}, line_no int, variant bigint, line string, role int").parquet(path)
     rows = rows.withColumn("p", _position())
     least = rows.groupBy("variant").agg(
         F.min(F.when(F.col("role") != 1, F.col("p"))).alias("whole"), F.min(F.when(F.col("role") == 1, F.col("p"))).alias("less"), F.count("*").alias("n")
@@ -166,7 +177,7 @@ def near_earlier_lines(documents: DataFrame, lines: DataFrame, path: str) -> Dat
     met = rows.select("variant", "role", "p").join(least.drop("n"), "variant")
     near = met.select("p", F.when(F.col("role") == 2, F.col("less")).otherwise(F.col("whole")).alias("near")).where("near < p")
     near = near.groupBy("p").agg(F.min("near").alias("near"))
-    whole = rows.where("role = 2").select("p", "line")
+    whole = rows.where("role = 2").select("p", "line").dropDuplicates(["p"])  # repeated rows have the same positions
     pairs = near.join(whole, "p").join(whole.select(F.col("p").alias("near"), F.col("line").alias("near_line")), "near")
 
     @F.arrow_udf("boolean")
@@ -177,15 +188,16 @@ def near_earlier_lines(documents: DataFrame, lines: DataFrame, path: str) -> Dat
 
 
 def repeated(spark: SparkSession, documents: DataFrame) -> DataFrame:
-    """doc_id and line_no of every line that an earlier one makes superfluous, with that line's position and whether both are equal."""
+    """doc_id, text_hash and line_no of every line that an earlier one makes superfluous, with that line's position and whether both are equal."""
     work = run_folder(spark, "line_dedup")
 
     def kept(rows: DataFrame, name: str) -> DataFrame:
         rows.write.parquet(f"{work}/{name}")
         return spark.read.parquet(f"{work}/{name}")
 
-    texts = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    schema = "doc_id bigint, line_no int, n_words int, key bigint, key2 bigint, halves array<bigint>"
+    own = F.col("doc_id").cast("bigint")
+    texts = documents.select(own.isNull().alias("no_id"), F.coalesce(own, F.lit(0)).cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
+    schema = f"{_ROW}, line_no int, n_words int, key bigint, key2 bigint, halves array<bigint>"
     places = kept(texts.mapInArrow(_described, schema), "places")
     lines = places.groupBy("key", "key2").agg(F.min(_position()).alias("first"), F.first("n_words").alias("n_words"), F.first("halves").alias("halves"))
     lines = kept(lines, "lines")
@@ -193,22 +205,23 @@ def repeated(spark: SparkSession, documents: DataFrame) -> DataFrame:
     earliest = kept(lines.select("key", "key2", "first").join(near, "first", "left"), "earliest")
     keep = F.least("first", F.coalesce("near", "first"))
     return (
-        places.select("key", "key2", "doc_id", "line_no")
+        places.select("key", "key2", *ROW, "line_no")
         .join(earliest.withColumn("keep", keep), ["key", "key2"])
         .where(_position() != F.col("keep"))
-        .select("doc_id", "line_no", F.col("keep.doc_id").alias("keep_doc_id"), F.col("keep.line_no").alias("keep_line_no"), (F.col("keep") == F.col("first")).alias("equal"))
+        .select(_id().alias("doc_id"), "text_hash", "line_no", _id("keep.").alias("keep_doc_id"), F.col("keep.line_no").alias("keep_line_no"), (F.col("keep") == F.col("first")).alias("equal"))
     )
 
 
 def without_repeated_lines(spark: SparkSession, documents: DataFrame) -> DataFrame:
     """``documents`` with repeated lines cut from ``text``; a document that has none stays as it is."""
-    dropped = repeated(spark, documents).groupBy(F.col("doc_id").alias("cut_id")).agg(F.collect_set("line_no").alias("cut_lines"))
+    dropped = repeated(spark, documents).groupBy(F.col("doc_id").alias("cut_id"), F.col("text_hash").alias("cut_hash")).agg(F.collect_set("line_no").alias("cut_lines"))
     rest = F.filter(F.split(documents["text"], "\n"), lambda _, i: ~F.array_contains("cut_lines", i))
-    text = F.when(F.col("cut_id").isNotNull(), F.array_join(rest, "\n")).otherwise(documents["text"])
-    joined = documents.join(dropped, documents["doc_id"] == F.col("cut_id"), "left")
+    text = F.when(F.col("cut_lines").isNotNull(), F.array_join(rest, "\n")).otherwise(documents["text"])
+    same = documents["doc_id"].eqNullSafe(F.col("cut_id")) & (F.xxhash64(documents["text"]) == F.col("cut_hash"))
+    joined = documents.join(dropped, same, "left")
     return joined.select(*[text.alias(c) if c == "text" else documents[c] for c in documents.columns])
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """All lines of all documents that repeat an earlier one, up to one word."""
-    return repeated(spark, load(spark, data_dir, "documents"))
+    return repeated(spark, load(spark, data_dir, "documents")).drop("text_hash")

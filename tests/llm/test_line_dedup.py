@@ -19,6 +19,16 @@ def test_short_lines_one_word_apart(spark):
     assert found == {(2, 1, False), (4, 3, False)}
 
 
+def test_rows_with_missing_or_repeated_ids(spark):
+    line = sentence(0, 12)
+    near = line.replace("word4 ", "other ")
+    rows = [(1, line), (2, "short"), (2, f"a\nb\nc\n{near}"), (None, f"{line}\nfirst"), (None, f"second\n{near}"), (None, "third"), (None, "third")]
+    rest = line_dedup.without_repeated_lines(spark, documents(spark, rows)).collect()
+    assert sorted((str(r.doc_id), r.text) for r in rest) == [
+        ("1", line), ("2", "a\nb\nc"), ("2", "short"), ("None", "first"), ("None", "second"), ("None", "third"), ("None", "third")
+    ]
+
+
 def test_odd_rows_and_columns_stay_as_they_are(spark):
     table = documents(spark, odd_texts())
     rest = line_dedup.without_repeated_lines(spark, table)
