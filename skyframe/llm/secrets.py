@@ -27,8 +27,11 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 TOKEN = re.compile(r"(eyJ[A-Za-z0-9_-]+)\.(eyJ[A-Za-z0-9_-]*)\.([A-Za-z0-9_-]*)")
-#: A run of base64 may be broken into lines.
-ENCODED = re.compile(r"[A-Za-z0-9+/]{40,}(?:\r?\n[A-Za-z0-9+/]{4,})*={0,2}")
+#: A line break, or one written with backslashes as in JSON and source code.
+BREAK = r"\r?\n|(?:\\r)?\\n"
+#: A run of base64 may be broken into lines. Words of text that follow a key may be taken in; the key's own length tells where it ends.
+#: The letter of a written line break or tab doesn't begin one.
+ENCODED = re.compile(rf"(?:(?<!\\)|(?![nrt]))[A-Za-z0-9+/]{{40,}}(?:(?:{BREAK})[A-Za-z0-9+/]+)*={{0,2}}")
 LONG_HEX = re.compile(r"(?:[0-9a-fA-F]{2}){32,}")
 
 
@@ -83,6 +86,14 @@ def is_der_key(data: bytes) -> bool:
     return numbers or wrapped or (tags[1] == 4 and tags[2] in (0xA0, 0xA1))  # elliptic curve
 
 
+def der_length(data: bytes) -> int:
+    """How many bytes the first DER item of ``data`` takes by its header."""
+    if len(data) < 2 or data[1] < 128:
+        return 2 + data[1] if len(data) > 1 else 0
+    width = data[1] - 128
+    return 2 + width + int.from_bytes(data[2 : 2 + width])
+
+
 def is_ssh_key(data: bytes) -> bool:
     """Whether the bytes are an OpenSSH private key: its name, then cipher, key function and options with lengths that fit."""
     name = b"openssh-key-v1\0"
@@ -94,16 +105,56 @@ def is_ssh_key(data: bytes) -> bool:
     return at + 4 <= len(data) and 1 <= int.from_bytes(data[at : at + 4]) <= 16
 
 
+def ssh_length(data: bytes) -> int:
+    """How many bytes an OpenSSH private key takes: after the options come its public keys and one private part. All, if it is cut off."""
+    at = len(b"openssh-key-v1\0")
+    for _ in range(3):
+        at += 4 + int.from_bytes(data[at : at + 4])
+    keys, at = int.from_bytes(data[at : at + 4]), at + 4
+    for _ in range(keys + 1):
+        at += 4 + int.from_bytes(data[at : at + 4])
+    return min(at, len(data))
+
+
+def key_at_start(data: bytes) -> tuple[int, int] | None:
+    """Number of the kind, and length, of the private key that ``data`` begins with."""
+    if data[:1] == b"\x30" and is_der_key(data[: der_length(data)]) and der_length(data) <= len(data):
+        return 4, der_length(data)
+    return (5, ssh_length(data)) if is_ssh_key(data) else None
+
+
+def _encoded_length(run: str, size: int) -> int:
+    """How many characters of a base64 run hold its first ``size`` bytes, line breaks and padding included."""
+    left, end = -(-size * 4 // 3), 0
+    for part in re.split(f"({BREAK})", run):
+        if not re.fullmatch(BREAK, part):
+            if left <= len(part):
+                return end + left + len(re.match("={0,2}", part[left:])[0])
+            left -= len(part)
+        end += len(part)
+    return end
+
+
+def _encoded_keys(text: str) -> list[tuple[int, int, int]]:
+    found, at = [], 0
+    while m := ENCODED.search(text, at):
+        letters = re.sub(f"{BREAK}|=", "", m[0])
+        key = key_at_start(_decoded(letters[: len(letters) - (len(letters) % 4 == 1)]))  # one letter alone holds no byte
+        at = m.start() + _encoded_length(m[0], key[1]) if key else m.end()
+        if key:
+            found.append((m.start(), key[0], at))
+    return found
+
+
 def secret_spans(text: str) -> list[tuple[int, int, int]]:
     """(start, number of the kind, end) of all secrets in a text, in order."""
     found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)] if "AKIA" in text else []
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     found += [(m.start(), 3, m.end()) for m in TOKEN.finditer(text) if is_signed_token(m[1])] if "eyJ" in text else []
-    candidates = [(m, _decoded(m[0])) for m in ENCODED.finditer(text)]
-    candidates += [(m, bytes.fromhex(m[0])) for m in LONG_HEX.finditer(text)]
-    keys = {(m.start(), 4 if is_der_key(data) else 5, m.end()) for m, data in candidates if is_der_key(data) or is_ssh_key(data)}
-    return sorted(found + list(keys))
+    in_hex = [(m.start(), key_at_start(bytes.fromhex(m[0]))) for m in LONG_HEX.finditer(text)]
+    keys = {(start, key[0], start + 2 * key[1]) for start, key in in_hex if key}
+    return sorted(found + list(keys.union(_encoded_keys(text))))
 
 
 def secrets_in(text: Column | str) -> Column:

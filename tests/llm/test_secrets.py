@@ -35,6 +35,21 @@ def test_structure_confirms_or_rejects():
     assert [kind for kind, _ in found(base64.b64encode(raw).decode())] == ["ssh_key"]
 
 
+def test_keys_end_where_their_length_says():
+    for size in (12, 13, 14):  # with and without padding
+        numbers = der(2, b"\0") + b"".join(der(2, bytes([7] * size)) for _ in range(8))
+        key = base64.b64encode(der(0x30, numbers)).decode()
+        for line_break in ("\n", "\r\n", "\\n", "\\r\\n"):
+            lines = line_break.join(key[k : k + 64] for k in range(0, len(key), 64))
+            for after in ("", "Then", "words", "follow this", key):
+                expected = [("der_key", lines)] + [("der_key", key)] * (after == key)
+                assert found(f'"-----BEGIN PRIVATE KEY-----{line_break}{lines}{line_break}{after}"') == expected
+    private = lambda x: len(x).to_bytes(4) + x
+    raw = b"openssh-key-v1\0" + private(b"none") * 2 + private(b"") + b"\0\0\0\x01" + private(b"public") + private(b"private part")
+    key = base64.b64encode(raw).decode()
+    assert found(f"{key}\nfollowed") == [("ssh_key", key)]
+
+
 def test_odd_rows(spark):
     table = documents(spark, odd_texts())
     assert [len(r.x) for r in table.select(secrets_in("text").alias("x")).collect()] == [0] * 7
