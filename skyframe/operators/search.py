@@ -151,6 +151,9 @@ def search(df: DataFrame, tags: dict[str, list[str]] | None = None,
 # Widths of the bands that route requests without a tag, circle or time range to candidate vectors.
 ALTITUDE_BAND_M = 500.0
 VELOCITY_BAND_MS = 25.0
+# The first and last band also hold everything beyond these ranges, so one absurd value adds no bands.
+ALTITUDE_RANGE_M = (-500.0, 20_000.0)
+VELOCITY_RANGE_MS = (0.0, 400.0)
 # Cells that route circle requests: one-degree latitude/longitude cells.
 CELL_DEG = 1
 
@@ -179,11 +182,11 @@ def _norm_lon(c: Column) -> Column:
 
 
 def _band(c: Column, width: float, lo: float, hi: float) -> Column:
-    """Band index of ``c`` clamped to [lo, hi] so infinities fall into the edge bands."""
+    """Band index of ``c`` clamped to [lo, hi] so everything beyond falls into the edge bands."""
     return F.floor(F.least(F.greatest(c, F.lit(lo)), F.lit(hi)) / F.lit(width)).cast("bigint")
 
 
-def _vector_keys(kept: DataFrame, extent: dict, dims: list[str]) -> DataFrame:
+def _vector_keys(kept: DataFrame, dims: list[str]) -> DataFrame:
     """Every kept vector once per routing dimension that some request uses: (dimension, key)."""
     by_dim = {
         "i": F.col("icao24_tag"),
@@ -191,8 +194,8 @@ def _vector_keys(kept: DataFrame, extent: dict, dims: list[str]) -> DataFrame:
         "g": F.concat_ws(":", F.floor("lat").cast("bigint").cast("string"),
                          F.floor(_norm_lon(F.col("lon"))).cast("bigint").cast("string")),
         "t": hour_of("time").cast("string"),
-        "a": _band(F.col("geoaltitude"), ALTITUDE_BAND_M, extent["ga_lo"], extent["ga_hi"]).cast("string"),
-        "v": _band(F.col("velocity"), VELOCITY_BAND_MS, extent["v_lo"], extent["v_hi"]).cast("string"),
+        "a": _band(F.col("geoaltitude"), ALTITUDE_BAND_M, *ALTITUDE_RANGE_M).cast("string"),
+        "v": _band(F.col("velocity"), VELOCITY_BAND_MS, *VELOCITY_RANGE_MS).cast("string"),
     }
     keys = F.array(*[F.struct(F.lit(d).alias("dim"), by_dim[d].alias("key")) for d in by_dim if d in dims])
     return kept.select("*", F.explode(keys).alias("_k")).select(
@@ -251,9 +254,9 @@ def _request_keys(requests: DataFrame, extent: dict) -> DataFrame:
         .when(has_circle, route("g", _circle_cells(F.col("center_lon"), F.col("center_lat"), F.col("radius_m"))))
         .when(F.col("time_from").isNotNull() | F.col("time_to").isNotNull(), route("t", hours))
         .when(F.col("min_geoaltitude").isNotNull() | F.col("max_geoaltitude").isNotNull(),
-              route("a", bands("min_geoaltitude", "max_geoaltitude", ALTITUDE_BAND_M, extent["ga_lo"], extent["ga_hi"])))
+              route("a", bands("min_geoaltitude", "max_geoaltitude", ALTITUDE_BAND_M, *ALTITUDE_RANGE_M)))
         .when(F.col("min_velocity").isNotNull() | F.col("max_velocity").isNotNull(),
-              route("v", bands("min_velocity", "max_velocity", VELOCITY_BAND_MS, extent["v_lo"], extent["v_hi"])))
+              route("v", bands("min_velocity", "max_velocity", VELOCITY_BAND_MS, *VELOCITY_RANGE_MS)))
         .otherwise(route("*", F.array(F.lit("*"))))
     )
     r = requests
@@ -265,18 +268,9 @@ def _request_keys(requests: DataFrame, extent: dict) -> DataFrame:
 
 
 def _extent(kept: DataFrame) -> dict:
-    """Finite extremes of the routed numeric fields (one small aggregate)."""
-    def finite(c: Column) -> Column:
-        return F.when(~F.isnan(c) & (F.abs(c) < F.lit(float("inf"))), c)
-
-    row = kept.agg(
-        F.min("time").alias("t_lo"), F.max("time").alias("t_hi"),
-        F.min(finite(F.col("geoaltitude"))).alias("ga_lo"), F.max(finite(F.col("geoaltitude"))).alias("ga_hi"),
-        F.min(finite(F.col("velocity"))).alias("v_lo"), F.max(finite(F.col("velocity"))).alias("v_hi"),
-    ).first()
-    out = {k: row[k] for k in ("t_lo", "t_hi", "ga_lo", "ga_hi", "v_lo", "v_hi")}
-    defaults = {"t_lo": 0, "t_hi": 0, "ga_lo": 0.0, "ga_hi": 0.0, "v_lo": 0.0, "v_hi": 0.0}
-    return {k: (defaults[k] if v is None else v) for k, v in out.items()}
+    """First and last time of the vectors (one small aggregate)."""
+    row = kept.agg(F.min("time").alias("t_lo"), F.max("time").alias("t_hi")).first()
+    return {k: row[k] or 0 for k in ("t_lo", "t_hi")}
 
 
 def batch_search(states: DataFrame, requests: DataFrame) -> DataFrame:
@@ -294,7 +288,7 @@ def batch_search(states: DataFrame, requests: DataFrame) -> DataFrame:
     routed = rkeys.where(F.col("dim") != F.lit("*"))
     # At most seven dimension names: vectors are keyed only on dimensions that requests route to.
     dims = [r["dim"] for r in routed.select("dim").distinct().collect()]
-    vkeys = _vector_keys(kept, extent, dims)
+    vkeys = _vector_keys(kept, dims)
     pairs = vkeys.join(routed, on=["dim", "key"], how="inner").where(_request_matches())
     counted = pairs.groupBy("r_request_id").agg(
         F.count("*").alias("matches"), F.count_distinct("icao24").alias("aircraft")
