@@ -23,17 +23,29 @@ from skyframe.sources.tables import load
 from skyframe.storage import run_folder
 
 BLOCK_ROWS = 1_000_000
+#: So many rows are dealt by one draw at most; numpy draws from less than 10**9 places.
+DRAW_ROWS = 999_999_999
 
 
 def communication_matrix(partition_sizes: np.ndarray, shards: int, seed: int) -> np.ndarray:
-    """Rows from each partition (down) to each shard (across); columns sum to equal sizes, up to one."""
-    total = int(partition_sizes.sum())
-    free = np.full(shards, total // shards) + (np.arange(shards) < total % shards)
+    """Rows from each partition (down) to each shard (across); columns sum to equal sizes, up to one.
+
+    Beyond ``DRAW_ROWS`` rows, each run of that many has equal shares of its own, which add up to those of the whole.
+    """
+    total, done = int(partition_sizes.sum()), 0
+    places = lambda rows: rows // shards + (np.arange(shards) < rows % shards)
+    free = np.zeros(shards, np.int64)
     random = np.random.default_rng(seed)
     out = np.zeros((len(partition_sizes), shards), np.int64)
-    for i, size in enumerate(partition_sizes):
-        out[i] = random.multivariate_hypergeometric(free, int(size), method="marginals")
-        free -= out[i]
+    for i, left in enumerate(partition_sizes.tolist()):
+        while left:
+            if not free.any():
+                free = places(min(total, done + DRAW_ROWS)) - places(done)
+            size = min(left, int(free.sum()))
+            drawn = random.multivariate_hypergeometric(free, size, method="marginals")
+            out[i] += drawn
+            free -= drawn
+            left, done = left - size, done + size
     return out
 
 

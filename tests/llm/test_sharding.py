@@ -12,6 +12,12 @@ def test_matrix_sums():
     assert (matrix.sum(1) == sizes).all() and np.ptp(matrix.sum(0)) <= 1 and (matrix >= 0).all()
 
 
+def test_matrix_of_billions_of_rows():
+    sizes = np.array([900_000_000, 3, 2_500_000_000, 700_000_001])
+    matrix = communication_matrix(sizes, 16, 1)
+    assert (matrix.sum(1) == sizes).all() and np.ptp(matrix.sum(0)) <= 1 and (matrix >= 0).all()
+
+
 def test_every_row_has_one_place(spark):
     rows = [(100 + i, "é" * (i % 7)) for i in range(500)] + odd_texts()
     found = sharded(spark, documents(spark, rows)).collect()
