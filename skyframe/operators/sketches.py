@@ -4,21 +4,16 @@
   merged across tasks; repeated rows cannot change it.
 * Altitude quantiles per hour: ``percentile_approx``, a mergeable quantile summary whose rank error is
   at most ``n / accuracy``.
-* Heavy-hitter callsigns: Misra-Gries summaries of at most ``k`` counters, built per partition in one
-  streaming pass over Arrow batches and merged by summing counts. Each summary undercounts a value by at
-  most ``rows / (k + 1)`` and never overcounts, so the summed counts undercount by at most
-  ``N / (k + 1)`` in total; only the small summaries are shuffled.
+* Heavy-hitter callsigns: ``approx_top_k``, a frequent-items sketch of fixed size per task, merged across
+  tasks. With ``m`` tracked items a count is over by at most ``3.5 N / m`` and never under.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from skyframe.functions.text import normalise_callsign
 from skyframe.functions.time import hour_of
@@ -41,60 +36,15 @@ def altitude_quantiles_per_hour(df: DataFrame, accuracy: int = 1000) -> DataFram
     )
 
 
-_SUMMARY = T.StructType(
-    [
-        T.StructField("value", T.StringType()),
-        T.StructField("count", T.LongType()),
-        T.StructField("is_total", T.BooleanType()),
-    ]
-)
-
-
-def _merge(summary: dict[str, int], counts: pd.Series, k: int) -> dict[str, int]:
-    """Merge exact batch counts into a summary and cut it back to at most ``k`` counters."""
-    for value, c in counts.items():
-        summary[value] = summary.get(value, 0) + int(c)
-    if len(summary) > k:
-        cut = sorted(summary.values(), reverse=True)[k]
-        summary = {v: c - cut for v, c in summary.items() if c > cut}
-    return summary
-
-
-def _misra_gries(k: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary: dict[str, int] = {}
-        rows = 0
-        for batch in batches:
-            values = batch["value"]
-            rows += len(values)
-            summary = _merge(summary, values.value_counts(sort=False), k)
-        out = pd.DataFrame(
-            {"value": list(summary.keys()) + [None], "count": list(summary.values()) + [rows],
-             "is_total": [False] * len(summary) + [True]}
-        )
-        yield out
-
-    return summarise
-
-
 def heavy_callsigns(df: DataFrame, phi: float = 0.01, epsilon: float = 0.001) -> DataFrame:
-    """Callsigns with at least ``phi`` of all rows, with counts under by at most ``epsilon`` of the rows.
+    """Callsigns with at least ``phi`` of all rows, with counts over by at most ``epsilon`` of the rows.
 
     Every callsign at or above ``phi * N`` is listed; none below ``(phi - epsilon) * N`` is. Callsigns are
     normalised (outer spaces trimmed, upper case) before counting.
     """
-    k = math.ceil(1.0 / epsilon)
+    most, tracked = math.ceil(1.0 / (phi - epsilon)), math.ceil(3.5 / epsilon)
     values = df.select(F.coalesce(normalise_callsign("callsign"), F.lit("")).alias("value"))
-    merged = (
-        values.mapInPandas(_misra_gries(k), _SUMMARY)
-        .groupBy("is_total", "value")
-        .agg(F.sum("count").alias("count"))
-        .persist()
-    )
-    # The merged summaries are small (at most k rows per partition) and kept for the second use below;
-    # the total is one number per partition, summed to one row, and sets the threshold.
-    total = merged.where("is_total").agg(F.sum("count")).first()[0] or 0
-    threshold = (phi - epsilon) * total
-    return merged.where(~F.col("is_total") & (F.col("count") >= F.lit(threshold))).select(
-        F.col("value").alias("callsign"), F.col("count").cast("bigint").alias("count_est")
+    top = values.agg(F.expr(f"approx_top_k(value, {most}, {tracked})").alias("top"), F.count("*").alias("n"))
+    return top.select("n", F.inline("top")).where(F.col("count") >= F.lit(phi) * F.col("n")).select(
+        F.col("item").alias("callsign"), F.col("count").cast("bigint").alias("count_est")
     )

@@ -64,7 +64,12 @@ def test_heavy_callsigns_bounds(spark, data_dir):
         assert abs(est - exact[c]) <= 0.001 * total
 
 
-def test_misra_gries_on_a_skewed_stream(spark):
+def test_heavy_callsigns_need_no_python_pass(spark, sf001):
+    plan = approx.approx_top_callsigns(spark, sf001)._jdf.queryExecution().toString()
+    assert "approx_top_k" in plan and "MapInPandas" not in plan
+
+
+def test_heavy_callsigns_on_a_skewed_stream(spark):
     # Made-up stream: one value holds a third of the rows, a few are frequent, most are rare.
     rng = random.Random(7)
     values = ["HOT"] * 30000 + [f"F{i}" for i in range(10) for _ in range(2000)]
