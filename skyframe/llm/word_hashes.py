@@ -38,16 +38,20 @@ def mix(h: np.ndarray) -> np.ndarray:
 _BYTE_VALUE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 
+#: Stands for every separator; UTF-8 has no such byte.
+_SEPARATOR = 255
+
+
 def byte_classes(separators: bytes) -> np.ndarray:
-    """A table from byte to byte: A-Z to lower case, ``separators`` to 0, every other byte to itself."""
+    """A table from byte to byte: A-Z to lower case, ``separators`` to one value that no text has, every other byte to itself."""
     table = np.arange(256, dtype=np.uint8)
     table[65:91] += 32
-    table[np.frombuffer(separators, np.uint8)] = 0
+    table[np.frombuffer(separators, np.uint8)] = _SEPARATOR
     return table
 
 
 #: Words end at white space only.
-SPACED = byte_classes(b"\x00 \t\n\v\f\r")
+SPACED = byte_classes(b" \t\n\v\f\r")
 #: Words are runs of ASCII letters, digits and characters beyond ASCII.
 ALPHANUMERIC = byte_classes(bytes(b for b in range(128) if not chr(b).isalnum()))
 
@@ -85,14 +89,22 @@ def hashed_words(
     With ``stem``, only the first ``stem`` bytes of each word count.
     """
     data, offsets = text_buffer(texts)
-    hashes, starts = [], []
+    hashes, starts, _ = hashed_spans(data, offsets, classes, stem)
+    return hashes, np.searchsorted(starts, offsets)
+
+
+def hashed_spans(
+    data: np.ndarray, offsets: np.ndarray, classes: np.ndarray = SPACED, stem: int | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words of the texts that ``offsets`` bounds in ``data``, and where each word begins and ends there."""
+    hashes, starts, ends = [], [], []
     at, end, size = (int(offsets[0]), int(offsets[-1]), WINDOW) if len(offsets) > 1 else (0, 0, WINDOW)
     while at < end:
         stop = min(at + size, end)
         piece = classes[data[at:stop]]
         edge = np.zeros(len(piece) + 1, bool)  # where a text begins or ends
         edge[offsets[np.searchsorted(offsets, at) : np.searchsorted(offsets, stop, "right")] - at] = True
-        inside = np.concatenate([[False], piece != 0, [False]])
+        inside = np.concatenate([[False], piece != _SEPARATOR, [False]])
         first = np.flatnonzero(inside[1:-1] & (~inside[:-2] | edge[:-1]))
         last = np.flatnonzero(inside[1:-1] & (~inside[2:] | edge[1:])) + 1
         if stop < end and inside[-2] and not edge[-1]:  # the last word may go on
@@ -108,10 +120,11 @@ def hashed_words(
         np.cumsum(_BYTE_VALUE[piece] * up[: len(piece)], out=total[1:])
         hashes.append((total[last] - total[first]) * down[first])
         starts.append(first + at)
+        ends.append(last + at)
         at, size = stop, WINDOW
     if not hashes:
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    return mix(np.concatenate(hashes)), np.searchsorted(np.concatenate(starts), offsets)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    return mix(np.concatenate(hashes)), np.concatenate(starts), np.concatenate(ends)
 
 
 def shingle_sets(hashes: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
