@@ -33,7 +33,7 @@ LEAST = 30
 BEST = 2000
 #: A shorter phrase goes if a longer one that holds it has this percentage of its occurrences.
 ABSORBED = 80
-SHARDS = 4
+SHARDS = 3
 #: Places of the table of phrases that have reached the threshold, one byte each, and the value of a free place.
 PLACES, FREE = 1 << 25, 255
 
@@ -134,7 +134,7 @@ def _mark(table: np.ndarray, phrases: DataFrame, scan: int) -> bool:
     number = F.col("place") + 1  # bitmaps begin at 1
     bits = phrases.select(F.bitmap_bucket_number(number).alias("bucket"), F.bitmap_bit_position(number).alias("bit"))
     found = False
-    for bucket, bitmap in bits.groupBy("bucket").agg(F.bitmap_construct_agg("bit")).toLocalIterator():
+    for bucket, bitmap in bits.groupBy("bucket").agg(F.bitmap_construct_agg("bit")).collect():
         at = np.flatnonzero(np.unpackbits(np.frombuffer(bitmap, np.uint8), bitorder="little")) + (bucket - 1) * 8 * len(bitmap)
         table[at[table[at] == FREE]] = scan
         found = True
