@@ -84,7 +84,7 @@ def sharded(spark: SparkSession, documents: DataFrame, shards: int = 16, seed: i
     starts = filled.select("shard", "block", before.alias("start"))
     rank = F.row_number().over(Window.partitionBy("shard", "block").orderBy("order", "place")) - 1
     return mixed.withColumn("rank", rank).join(starts, ["shard", "block"]).select(
-        "doc_id", "size", "text_crc32", "shard", (F.col("start") + F.col("rank")).cast("int").alias("slot")
+        "doc_id", "size", "text_crc32", "shard", (F.col("start") + F.col("rank")).cast("bigint").alias("slot")
     )
 
 
