@@ -118,8 +118,8 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def _found_in(documents: DataFrame, found: DataFrame) -> tuple[DataFrame, Column]:
     """``found`` under names of its own, once for each text, and the condition that joins it with ``documents``."""
     found = found.where("n_hit > 0").select(F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash"), F.col("spans").alias("found_spans"))
-    same = documents["doc_id"].eqNullSafe(F.col("found_id")) & (F.xxhash64(documents["text"]) == F.col("found_hash"))
-    return found.dropDuplicates(["found_id", "found_hash"]), same
+    found = found.dropDuplicates(["found_id", "found_hash"])
+    return found, documents["doc_id"].eqNullSafe(found["found_id"]) & (F.xxhash64(documents["text"]) == found["found_hash"])
 
 
 def without_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -133,7 +133,7 @@ def without_spans(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     found, same = _found_in(documents, contamination(documents, benchmark))
     pieces = F.regexp_extract_all(documents["text"], F.lit(f"{WORD}{NO_WORD}*"), F.lit(0))
     before = F.regexp_extract(documents["text"], f"^{NO_WORD}*", 0)
-    touched = lambda i: F.exists("found_spans", lambda s: (s["start"] <= i) & (i < s["end"]))
+    touched = lambda i: F.exists(found["found_spans"], lambda s: (s["start"] <= i) & (i < s["end"]))
     rest = F.concat(before, F.array_join(F.filter(pieces, lambda _, i: ~touched(i)), ""))
-    text = F.when(F.col("found_id").isNotNull() | F.col("found_hash").isNotNull(), rest).otherwise(documents["text"])
+    text = F.when(found["found_id"].isNotNull() | found["found_hash"].isNotNull(), rest).otherwise(documents["text"])
     return documents.join(found, same, "left").select(*[text.alias(c) if c == "text" else documents[c] for c in documents.columns])

@@ -71,5 +71,5 @@ def without_copies(spark: SparkSession, documents: DataFrame, index_path: str) -
     """``documents`` less those whose text stays with another document."""
     dropped = deduplicate(spark, documents, index_path).where("NOT kept").select(F.col("doc_id").alias("dropped_id"), F.col("digest").alias("dropped_digest"))
     # The id alone doesn't name a row: ids may be missing, or repeated with another text.
-    same = documents["doc_id"].eqNullSafe(F.col("dropped_id")) & (text_digest(documents["text"]) == F.col("dropped_digest"))
+    same = documents["doc_id"].eqNullSafe(dropped["dropped_id"]) & (text_digest(documents["text"]) == dropped["dropped_digest"])
     return documents.join(dropped, same, "left_anti")

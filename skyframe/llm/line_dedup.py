@@ -215,9 +215,9 @@ def repeated(spark: SparkSession, documents: DataFrame) -> DataFrame:
 def without_repeated_lines(spark: SparkSession, documents: DataFrame) -> DataFrame:
     """``documents`` with repeated lines cut from ``text``; a document that has none stays as it is."""
     dropped = repeated(spark, documents).groupBy(F.col("doc_id").alias("cut_id"), F.col("text_hash").alias("cut_hash")).agg(F.collect_set("line_no").alias("cut_lines"))
-    rest = F.filter(F.split(documents["text"], "\n"), lambda _, i: ~F.array_contains("cut_lines", i))
-    text = F.when(F.col("cut_lines").isNotNull(), F.array_join(rest, "\n")).otherwise(documents["text"])
-    same = documents["doc_id"].eqNullSafe(F.col("cut_id")) & (F.xxhash64(documents["text"]) == F.col("cut_hash"))
+    rest = F.filter(F.split(documents["text"], "\n"), lambda _, i: ~F.array_contains(dropped["cut_lines"], i))
+    text = F.when(dropped["cut_lines"].isNotNull(), F.array_join(rest, "\n")).otherwise(documents["text"])
+    same = documents["doc_id"].eqNullSafe(dropped["cut_id"]) & (F.xxhash64(documents["text"]) == dropped["cut_hash"])
     joined = documents.join(dropped, same, "left")
     return joined.select(*[text.alias(c) if c == "text" else documents[c] for c in documents.columns])
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 #: Extra columns bear names that the operators use for their own columns.
-DOCUMENTS = "doc_id bigint, text string, node int, label string, n int, s string"
+DOCUMENTS = "doc_id bigint, text string, node int, label string, n int, s string, dropped_id int, found_id int, cut_id int"
 
 
 def sentence(start: int, n: int = 40) -> str:
@@ -14,7 +14,7 @@ def sentence(start: int, n: int = 40) -> str:
 
 
 def documents(spark: SparkSession, rows: list[tuple[int | None, str | None]]) -> DataFrame:
-    return spark.createDataFrame([(i, text, 1, "x", None, None) for i, text in rows], DOCUMENTS)
+    return spark.createDataFrame([(i, text, 1, "x", None, None, 1, 2, 3) for i, text in rows], DOCUMENTS)
 
 
 def odd_texts() -> list[tuple[int | None, str | None]]:
