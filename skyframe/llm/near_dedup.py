@@ -28,6 +28,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyframe.llm.bitmap_filter import may_be_in
 from skyframe.llm.components import components
 from skyframe.llm.word_hashes import hashed_words, mix, pieces, shingle_sets
 from skyframe.sources.tables import load
@@ -165,10 +166,15 @@ def _in_blocks(rows: DataFrame, blocks: str) -> DataFrame:
     )
 
 
-def candidate_links(sets: DataFrame) -> DataFrame:
-    """Links between sets (node, postings) with ``MATCHES`` equal coordinates or more, enough to connect all such pairs."""
+def candidate_links(sets: DataFrame, path: str) -> DataFrame:
+    """Links between sets (node, postings) with ``MATCHES`` equal coordinates or more, enough to connect all such pairs.
+
+    The sizes of the lists are kept at ``path``.
+    """
     postings = sets.select("node", F.explode("postings").alias("posting"))
-    lists = postings.groupBy("posting").agg(F.count("*").alias("members")).where("members > 1")
+    postings.groupBy("posting").agg(F.count("*").alias("members")).where("members > 1").write.parquet(path)
+    lists = sets.sparkSession.read.parquet(path)
+    postings = postings.where(may_be_in(F.col("posting"), lists.select("posting")))
     # What a set has in lists of its own comes first in the order by length and needs no merging.
     shared = (
         postings.join(lists, "posting")
@@ -197,7 +203,8 @@ def confirmed_links(groups: DataFrame, documents: DataFrame, path: str) -> DataF
             shingles = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(sets.view(np.int64)))
             yield pa.RecordBatch.from_arrays([batch["node"], batch["root"], shingles], ["node", "root", "shingles"])
 
-    texts = documents.select(F.col("doc_id").alias("node"), "text").join(groups, "node").select("node", "root", "text")
+    texts = documents.select(F.col("doc_id").alias("node"), "text").where(may_be_in(F.col("node"), groups.select("node")))
+    texts = texts.join(groups, "node").select("node", "root", "text")
     texts.mapInArrow(full, "node bigint, root bigint, shingles array<bigint>").write.parquet(path)
     members = texts.sparkSession.read.parquet(path)
     sizes = members.groupBy("root").agg(F.ceil(F.sum(F.size("shingles")) / SHINGLE_BLOCK).alias("blocks"))
@@ -219,7 +226,7 @@ def grouped(spark: SparkSession, documents: DataFrame) -> DataFrame:
     own = kept(own.where("node IS NOT NULL"), "sets")
     first = described.where("doc_id IS NOT NULL").select(F.col("doc_id").alias("node"), "set_key", "postings")
     sets = first.join(own, ["node", "set_key"], "left_semi").select("node", "postings")
-    groups = kept(components(spark, candidate_links(sets), f"{work}/candidates"), "groups")
+    groups = kept(components(spark, candidate_links(sets, f"{work}/lists"), f"{work}/candidates"), "groups")
     roots = components(spark, confirmed_links(groups, texts, f"{work}/members"), f"{work}/confirmed")
     named = kept(own.join(roots, "node", "left").select("set_key", F.coalesce("root", "node").alias("component_id")), "named")
     component = F.coalesce("component_id", "doc_id")
@@ -237,5 +244,5 @@ def without_near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFr
     """``documents`` with one document, the one with the smallest id, of each group."""
     dropped = grouped(spark, documents).where("NOT kept").select(F.col("doc_id").alias("dropped_id"), F.col("text_hash").alias("dropped_hash"))
     # Rows without an id differ by their text only.
-    same = documents["doc_id"].eqNullSafe(F.col("dropped_id")) & (F.xxhash64(documents["text"]) == F.col("dropped_hash"))
+    same = documents["doc_id"].eqNullSafe(dropped["dropped_id"]) & (F.xxhash64(documents["text"]) == dropped["dropped_hash"])
     return documents.join(dropped, same, "left_anti")

@@ -19,11 +19,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skyframe.llm.bitmap_filter import bits
 from skyframe.llm.word_hashes import byte_classes, hashed_spans, mix, pieces, text_buffer
 from skyframe.sources.tables import load
 from skyframe.storage import run_folder
@@ -127,18 +127,10 @@ _COUNTS = "lang string, phrase string, length int, n bigint, place int, since in
 
 
 def _mark(table: np.ndarray, phrases: DataFrame, scan: int) -> bool:
-    """Note in ``table`` that ``phrases`` reached the threshold in this scan. Whether there were any.
-
-    Their places come as bitmaps, so the driver gets an eighth of the table's size at most.
-    """
-    number = F.col("place") + 1  # bitmaps begin at 1
-    bits = phrases.select(F.bitmap_bucket_number(number).alias("bucket"), F.bitmap_bit_position(number).alias("bit"))
-    found = False
-    for bucket, bitmap in bits.groupBy("bucket").agg(F.bitmap_construct_agg("bit")).collect():
-        at = np.flatnonzero(np.unpackbits(np.frombuffer(bitmap, np.uint8), bitorder="little")) + (bucket - 1) * 8 * len(bitmap)
-        table[at[table[at] == FREE]] = scan
-        found = True
-    return found
+    """Note in ``table`` that ``phrases`` reached the threshold in this scan. Whether there were any."""
+    at = np.flatnonzero(np.unpackbits(bits(phrases.select("place"), PLACES), bitorder="little"))
+    table[at[table[at] == FREE]] = scan
+    return len(at) > 0
 
 
 def frequent_phrases(spark: SparkSession, documents: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:

@@ -34,7 +34,7 @@ def test_groups_match_brute_force(spark):
         for _ in range(random.randint(0, 2)):
             words[random.randrange(len(words))] = f"new{random.random()}"
         rows.append((200 + i, " ".join(words[random.randint(0, 3) :])))
-    rows += [(1, None), (2, ""), (3, "\n \t"), (4, "short one"), (5, "SHORT  one"), (6, "short"), (7, sentence(0, 5) + " " + sentence(0, 5))]
+    rows += [(1, None), (2, ""), (3, "\n \t"), (4, "short one"), (5, "SHORT  one"), (6, "short"), (7, sentence(0, 5) + " " + sentence(0, 5)), (8, "nul\x00l is a letter here"), (9, "nul\x00l is a letter")]
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_dedup.grouped(spark, documents(spark, rows)).collect()}
     assert found == brute_force(rows)
 
