@@ -8,14 +8,18 @@ than two cycles. The scans end when no phrase is open any more.
 Which phrases have reached the threshold, and in which scan, is kept in a table of fixed size by hash. Where two phrases share a place, some phrase may be
 counted that needn't be; it is counted for a full cycle like the others, so counts are exact in any case.
 
-Within a batch phrases are told apart by 64-bit hashes, and by their text from there on. Words lie between spaces and tabs, A-Z count as a-z; punctuation
-and line breaks end a phrase. Everything is counted for each language of its own; a null language counts as ``und``, a null text as empty.
+Most phrases that take part turn out to be rare, so open counts travel as sorted runs of 64-bit hashes, packed into a row for each range of hashes, and
+the frequent ones get their text in a last scan. The number of ranges grows with the number of words, so each is merged in bounded memory.
+
+Words lie between spaces and tabs, A-Z count as a-z; punctuation and line breaks end a phrase. Everything is counted for each language of its own; a null
+language counts as ``und``, a null text as empty.
 """
 
 from __future__ import annotations
 
+import functools
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +41,9 @@ SHARDS = 3
 #: Places of the table of phrases that have reached the threshold, one byte each, and the value of a free place.
 PLACES, FREE = 1 << 25, 255
 
+#: Entries of a run, and words for each range of hashes.
+RUN = 1_000_000
+
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _LOWER[9] = 32
@@ -59,61 +66,137 @@ def _plain(texts: pa.Array) -> pa.Array:
 
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for at, n in pieces(batch["text"], 8 << 20):
+        for at, n in pieces(batch["text"]):
             yield batch.slice(at, n)
 
 
 def _prepared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in _parts(batches):
-        yield pa.RecordBatch.from_arrays([batch["shard"], batch["lang"], _plain(batch["text"])], ["shard", "lang", "text"])
+        texts = _plain(batch["text"])
+        _, offsets = text_buffer(texts)
+        words = np.diff(np.searchsorted(_Words(texts).first, offsets))
+        yield pa.RecordBatch.from_arrays([batch["shard"], batch["lang"], texts, pa.array(words)], ["shard", "lang", "text", "words"])
+
+
+class _Words:
+    """The words of prepared texts: their hashes, where they stand, and which of them follow each other in a phrase."""
+
+    def __init__(self, texts: pa.Array):
+        self.data, offsets = text_buffer(texts)
+        self.hashes, self.first, self.end = hashed_spans(self.data, offsets, _SPACED)
+        self.text = np.searchsorted(offsets, self.first, "right") - 1
+        gap = self.end[:-1]
+        self.joined = (self.first[1:] == gap + 1) & (self.text[1:] == self.text[:-1])
+        self.joined[self.joined] = self.data[gap[self.joined]] == 32
+
+    def phrases(self, langs: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each length the phrases' keys, by first word, and which of them there are. The two lowest bits of a key tell the length."""
+        names = langs.dictionary_encode()
+        seeds = np.array([zlib.crc32(x.encode()) for x in names.dictionary.to_pylist()] or [0], np.uint64)
+        seeds = mix(seeds[names.indices.to_numpy()])[self.text] if len(self.text) else np.zeros(0, np.uint64)
+        hashes, whole = self.hashes, np.ones(len(self.hashes), bool)
+        for length in range(1, min(LONGEST, len(self.hashes)) + 1):
+            if length > 1:
+                hashes, whole = hashes[:-1] * _BASE + self.hashes[length - 1 :], whole[:-1] & self.joined[length - 2 :]
+            yield length, mix(hashes + seeds[: len(hashes)]) & ~np.uint64(3) | np.uint64(length - 1), whole
+
+
+def _place(keys: np.ndarray) -> np.ndarray:
+    return (keys >> np.uint64(2) & np.uint64(PLACES - 1)).astype(np.int64)
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """64-bit numbers byte by byte, all lowest ones first, because the zeros of small numbers compress well that way."""
+    return values.astype(np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(rows: pa.ChunkedArray) -> list[np.ndarray]:
+    return [np.ascontiguousarray(np.frombuffer(x.as_buffer(), np.uint8).reshape(8, -1).T).view(np.uint64).ravel() for x in rows]
+
 
+_RUNS = "range int, keys binary, n binary, since binary, old boolean"
+_MERGED = f"{_RUNS}, reached array<int>, found array<struct<key: bigint, n: bigint>>"
 
-def places(hashes: np.ndarray, langs: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of each phrase of ``length`` words in its language, and its place in the table."""
-    keys = mix(hashes + langs * np.uint64(8) + np.uint64(length))
-    return keys, (keys & np.uint64(PLACES - 1)).astype(np.int64)
 
+def _summed(keys: np.ndarray, since: np.ndarray, *counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Distinct keys in order, when they joined, and the sums of their counts."""
+    if not len(keys):
+        return keys, since, *counts
+    order = np.argsort(keys)
+    keys = keys[order]
+    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    return keys[starts], since[order][starts], *[np.add.reduceat(n[order], starts) for n in counts]
 
-def _counts(scan: int, reached: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The phrases of each batch that take part in this scan, with the scan that they joined in."""
+
+def _counts(scan: int, ranges: int, reached: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs of the phrases that take part in this scan, with the scan that they joined in."""
     table = reached.value
+
+    def runs(found: list[tuple]) -> Iterator[pa.RecordBatch]:
+        keys, since, n = _summed(*(np.concatenate(x) for x in zip(*found)))
+        range_ = (keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
+        cuts = [0, *(np.flatnonzero(range_[1:] != range_[:-1]) + 1).tolist(), len(keys)]
+        rows = [(int(range_[a]), _packed(np.diff(keys[a:b], prepend=np.uint64(0))), _packed(n[a:b]), _packed(since[a:b]), False) for a, b in zip(cuts[:-1], cuts[1:]) if b > a]
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.bool_()))], ["range", "keys", "n", "since", "old"])
+
+    found, size = [], 0
     for batch in _parts(batches):
-        data, offsets = text_buffer(batch["text"])
-        words, first, end = hashed_spans(data, offsets, _SPACED)
-        row = np.searchsorted(offsets, first, "right") - 1
-        names = batch["lang"].dictionary_encode()
-        seeds = np.array([zlib.crc32(x.encode()) for x in names.dictionary.to_pylist()], np.uint64)
-        langs = seeds[names.indices.to_numpy()][row] if len(row) else np.zeros(0, np.uint64)
-        # Words follow each other in a phrase where only one space lies between them.
-        joined = (first[1:] == end[:-1] + 1) & (data[end[:-1]] == 32) & (row[1:] == row[:-1]) if len(words) else np.zeros(0, bool)
-        hashes, whole, since = words, np.ones(len(words), bool), np.zeros(len(words), np.int64)
-        found = []
-        for length in range(1, LONGEST + 1):
+        for length, keys, whole in _Words(batch["text"]).phrases(batch["lang"]):
+            since = np.zeros(len(keys), np.int64)
             if length > 1:
-                hashes = hashes[:-1] * _BASE + words[length - 1 :]
-                whole = whole[:-1] & joined[length - 2 :]
                 # FREE is beyond every scan, so a phrase with a part that is not there yet stays out.
                 since = np.maximum(parts[:-1], parts[1:]) + 1
                 whole = whole & (since <= scan)
-            if not len(hashes):
-                break
             at = np.flatnonzero(whole)
-            keys, place = places(hashes[at], langs[at], length)
-            parts = np.full(len(hashes), FREE, np.int64)
-            parts[at] = np.maximum(table[place], since[at])  # no phrase gets there before it joins in
-            open_ = since[at] > scan - SHARDS
-            unique, one, n = np.unique(keys[open_], return_index=True, return_counts=True)
-            own = at[open_][one]
-            found.append((own, np.full(len(own), length), n, place[open_][one], since[own]))
-        if found:
-            own, length, n, place, since = (np.concatenate(x) for x in zip(*found))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch["lang"].take(pa.array(row[own])), _slices(data, first[own], end[own + length - 1]), pa.array(length, pa.int32()),
-                    pa.array(n, pa.int64()), pa.array(place, pa.int32()), pa.array(since, pa.int32()),
-                ],
-                ["lang", "phrase", "length", "n", "place", "since"],
-            )
+            parts = np.full(len(keys), FREE, np.int64)
+            parts[at] = np.maximum(table[_place(keys[at])], since[at])  # no phrase gets there before it joins in
+            at = at[since[at] > scan - SHARDS]
+            found.append(_summed(keys[at], since[at], np.ones(len(at), np.int64)))
+            size += len(found[-1][0])
+        if size > RUN:
+            yield from runs(found)
+            found, size = [], 0
+    if found:
+        yield from runs(found)
+
+
+def _merger(scan: int) -> Callable[[pa.Table], pa.Table]:
+    def merge(rows: pa.Table) -> pa.Table:
+        return _merge(scan, rows)
+
+    return merge
+
+
+def _merge(scan: int, rows: pa.Table) -> pa.Table:
+    """All runs of a range as one, without the phrases that are complete; of these, the frequent ones are ``found``."""
+    old = rows["old"].to_pylist()
+    keys = [np.cumsum(x, dtype=np.uint64) for x in _unpacked(rows["keys"])]
+    n, since = _unpacked(rows["n"]), _unpacked(rows["since"])
+    before = np.concatenate([x * np.uint64(o) for x, o in zip(n, old)])
+    keys, since, n, before = _summed(np.concatenate(keys), np.concatenate(since).astype(np.int64), np.concatenate(n), before)
+    new = (n >= LEAST) & (before < LEAST) & (keys & np.uint64(3) < LONGEST - 1)
+    open_ = since > scan + 1 - SHARDS
+    found = ~open_ & (n >= LEAST)
+    pairs = pa.StructArray.from_arrays([pa.array(keys[found].view(np.int64)), pa.array(n[found].astype(np.int64))], ["key", "n"])
+    row = [rows["range"][0].as_py(), _packed(np.diff(keys[open_], prepend=np.uint64(0))), _packed(n[open_]), _packed(since[open_]), True]
+    lists = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in (pa.array(_place(keys[new]), pa.int32()), pairs)]
+    kinds = (pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.bool_())
+    return pa.table([*[pa.array([x], t) for x, t in zip(row, kinds)], *lists], ["range", "keys", "n", "since", "old", "reached", "found"])
+
+
+def _named(frequent: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Key, language and text of each batch's phrases whose place is among the ``frequent`` ones."""
+    for batch in _parts(batches):
+        words = _Words(batch["text"])
+        for length, keys, whole in words.phrases(batch["lang"]):
+            place = _place(keys)
+            at = np.flatnonzero(whole & ((frequent.value[place >> 3] >> (place & 7)) & 1 == 1))
+            unique, one = np.unique(keys[at], return_index=True)
+            at = at[one]
+            texts = _slices(words.data, words.first[at], words.end[at + length - 1])
+            langs = batch["lang"].take(pa.array(words.text[at]))
+            yield pa.RecordBatch.from_arrays([pa.array(unique.view(np.int64)), langs, texts, pa.array(np.full(len(at), length, np.int32))], ["key", "lang", "phrase", "length"])
 
 
 def _slices(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
@@ -123,42 +206,33 @@ def _slices(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_string(), len(start), [None, pa.py_buffer(bounds), pa.py_buffer(data[at])]).cast(pa.string())
 
 
-_COUNTS = "lang string, phrase string, length int, n bigint, place int, since int"
-
-
-def _mark(table: np.ndarray, phrases: DataFrame, scan: int) -> bool:
-    """Note in ``table`` that ``phrases`` reached the threshold in this scan. Whether there were any."""
-    at = np.flatnonzero(np.unpackbits(bits(phrases.select("place"), PLACES), bitorder="little"))
-    table[at[table[at] == FREE]] = scan
-    return len(at) > 0
-
-
 def frequent_phrases(spark: SparkSession, documents: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
-    """Phrases of ``documents`` (lang, text) with ``LEAST`` occurrences or more (lang, phrase, length, n), and all words of each language (lang, n)."""
+    """Phrases of ``documents`` (lang, text) with ``LEAST`` occurrences or more (lang, phrase, length, n), and the number of words of each language (lang, n)."""
     texts = documents.select((F.monotonically_increasing_id() % SHARDS).cast("int").alias("shard"), F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    texts.mapInArrow(_prepared, "shard int, lang string, text string").write.partitionBy("shard").parquet(f"{path}/texts")
-    texts = spark.read.schema("lang string, text string, shard int").parquet(f"{path}/texts")
+    texts.mapInArrow(_prepared, "shard int, lang string, text string, words bigint").write.partitionBy("shard").parquet(f"{path}/texts")
+    texts = spark.read.schema("lang string, text string, words bigint, shard int").parquet(f"{path}/texts")
+    words = texts.groupBy("lang").agg(F.sum("words").alias("n"))
+    ranges = 1 + (words.agg(F.sum("n")).first()[0] or 0) // RUN
     table = np.full(PLACES, FREE, np.uint8)
-    scan, last_new, running = 0, -1, spark.createDataFrame([], _COUNTS)
+    scan, last_new, running = 0, -1, spark.createDataFrame([], _RUNS)
     while scan <= last_new + SHARDS:
         reached = spark.sparkContext.broadcast(table)
-
-        def counted(batches: Iterator[pa.RecordBatch], scan: int = scan, reached: Broadcast = reached) -> Iterator[pa.RecordBatch]:
-            return _counts(scan, reached, batches)
-
-        counts = texts.where(F.col("shard") == scan % SHARDS).select("lang", "text").mapInArrow(counted, _COUNTS)
-        both = running.withColumn("before", F.col("n")).union(counts.withColumn("before", F.lit(0).cast("bigint")))
-        total = both.groupBy("lang", "phrase", "length", "place", "since").agg(F.sum("n").alias("n"), F.sum("before").alias("before"))
-        total.write.parquet(f"{path}/scans/scan={scan}")
+        runs = texts.where(F.col("shard") == scan % SHARDS).select("lang", "text").mapInArrow(functools.partial(_counts, scan, ranges, reached), _RUNS)
+        merged = running.union(runs).groupBy("range").applyInArrow(_merger(scan), _MERGED)
+        merged.write.parquet(f"{path}/scans/scan={scan}")
         reached.destroy()
-        total = spark.read.parquet(f"{path}/scans/scan={scan}")
-        if _mark(table, total.where((F.col("n") >= LEAST) & (F.col("before") < LEAST) & (F.col("length") < LONGEST)), scan):
-            last_new = scan
-        running = total.where(F.col("since") > scan + 1 - SHARDS).select("lang", "phrase", "length", "n", "place", "since")
+        merged = spark.read.schema(_MERGED).parquet(f"{path}/scans/scan={scan}")
+        at = np.flatnonzero(np.unpackbits(bits(merged.select(F.explode("reached").alias("place")), PLACES), bitorder="little"))
+        table[at[table[at] == FREE]] = scan
+        last_new = scan if len(at) else last_new
+        running = merged.select("range", "keys", "n", "since", "old")
         scan += 1
-    complete = spark.read.parquet(f"{path}/scans").where(F.col("since") == F.col("scan") + 1 - SHARDS)
-    words = complete.where("length = 1").groupBy("lang").agg(F.sum("n").alias("n"))
-    return complete.where(F.col("n") >= LEAST).select("lang", "phrase", "length", "n"), words
+    found = spark.read.schema(_MERGED).parquet(f"{path}/scans").select(F.explode("found").alias("x")).select("x.*")
+    place = F.shiftright("key", 2).bitwiseAND(PLACES - 1)
+    frequent = spark.sparkContext.broadcast(bits(found.select(place.alias("place")), PLACES))
+    names = texts.select("lang", "text").mapInArrow(functools.partial(_named, frequent), "key bigint, lang string, phrase string, length int")
+    names = names.groupBy("key").agg(F.min(F.struct("lang", "phrase", "length")).alias("own"))
+    return found.join(names, "key").select("own.lang", "own.phrase", "own.length", "n"), words
 
 
 def collocations(spark: SparkSession, documents: DataFrame) -> DataFrame:
