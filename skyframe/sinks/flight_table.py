@@ -8,9 +8,8 @@ of ``firstseen``). A batch
    the gap; only those flights can change, because stored flights are more than the gap apart;
 2. rebuilds them from their points plus the batch's new points with the skew-safe sessioniser, so a
    late vector may extend a flight or join two stored flights into one;
-3. rewrites only the day partitions that hold changed flights (dynamic partition overwrite), after a
-   reliable checkpoint of their new contents, since those partitions are also read, and appends the new
-   points not stored yet;
+3. replaces only the days that hold changed flights, all in one commit, and appends the new points not
+   stored yet;
 4. records the batch id in the ``_batches`` table.
 
 Points are a set and the rebuilt flights follow from them, so the result does not depend on how vectors
@@ -25,9 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skyframe import storage
 from skyframe.functions.time import DAY_S
 from skyframe.operators import cleaning, sessions
+from skyframe.sinks.versioned_table import VersionedTable
 
 KEYS = ["icao24", "callsign"]
 GAP_S = 300
@@ -62,21 +61,13 @@ def merged_batches(spark: SparkSession, root: str) -> set[str]:
     return {r["batch_id"] for r in rows}
 
 
-def _replace_days(df: DataFrame, path: str, schema: T.StructType) -> None:
-    """Overwrite the day partitions present in ``df`` (materialised first: they are also being read)."""
-    storage.shared_root(df.sparkSession)
-    stable = df.select(*schema.names).checkpoint(eager=True)
-    (stable.repartition("day", *KEYS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(path))
-
-
 def merge_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: str) -> bool:
     """Merge the kept vectors of ``batch`` into the flight table at ``root``; False if already merged."""
     if batch_id in merged_batches(spark, root):
         return False
-    points_path, flights_path = f"{root}/points", f"{root}/flights"
+    points_path, flights = f"{root}/points", VersionedTable(spark, f"{root}/flights", "day")
     old_points = _read(spark, points_path, _POINTS)
-    old_flights = _read(spark, flights_path, _FLIGHTS).where(F.col("points") > 0)
+    old_flights = flights.read(_FLIGHTS)
 
     new_points = cleaning.kept_rows(batch).select(*KEYS, "time").distinct().withColumn("day", _day("time"))
     span = new_points.groupBy(*KEYS).agg(F.min("time").alias("_lo"), F.max("time").alias("_hi"))
@@ -111,17 +102,7 @@ def merge_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: str)
     kept_flights = old_flights.join(flight_days, "day", "left_semi").join(
         affected.select(*KEYS, "firstseen"), [*KEYS, "firstseen"], "left_anti"
     )
-    flights_out = kept_flights.unionByName(rebuilt)
-    # A day whose flights all merged into a flight starting on an earlier day must be overwritten too: it
-    # gets one placeholder row (no key, zero points) that readers skip.
-    emptied = flight_days.join(flights_out.select("day").distinct(), "day", "left_anti").select(
-        F.lit(None).cast("string").alias("icao24"), F.lit(None).cast("string").alias("callsign"),
-        F.lit(None).cast("int").alias("firstseen"), F.lit(None).cast("int").alias("lastseen"),
-        F.lit(0).cast("bigint").alias("points"), "day",
-    )
-    flights_out = flights_out.unionByName(emptied)
-
-    _replace_days(flights_out, flights_path, _FLIGHTS)
+    flights.replace(kept_flights.unionByName(rebuilt), [r["day"] for r in flight_days.collect()])
     points_out.select(*_POINTS.names).repartition("day", *KEYS).write.mode("append").partitionBy("day").parquet(
         points_path
     )
@@ -138,7 +119,4 @@ def _record(spark: SparkSession, root: str, batch_id: str) -> None:
 
 def read_flights(spark: SparkSession, root: str) -> DataFrame:
     """The current flight table: one row per flight with its first and last time and distinct points."""
-    return _read(spark, f"{root}/flights", _FLIGHTS).where(F.col("points") > 0).select(
-        "icao24", "callsign", F.col("firstseen").cast("int").alias("firstseen"),
-        F.col("lastseen").cast("int").alias("lastseen"), F.col("points").cast("bigint").alias("points"),
-    )
+    return VersionedTable(spark, f"{root}/flights", "day").read(_FLIGHTS).drop("day")

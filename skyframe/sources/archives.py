@@ -2,9 +2,10 @@
 
 Each function takes a plan DataFrame (from ``skyframe.operators.staging``), spreads its rows over tasks
 by a hash of the target, and performs the step per row inside ``mapInPandas``. Every step is safe to
-repeat: downloads go to ``<target>.part`` and are renamed only when complete, a complete target is never
-fetched again, unpacking skips archives already unpacked, and publishing never replaces an existing
-object. Paths may be local paths or ``file:`` URLs; downloads also accept HTTP(S) URLs.
+repeat: files appear under their name only when complete, a complete target is never fetched again,
+unpacking skips archives already unpacked, and publishing never replaces an existing object. Archives are
+unpacked on a mounted file system; downloads and publishing reach every store of
+``skyframe.sources.file_store``.
 """
 
 from __future__ import annotations
@@ -17,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skyframe.storage import to_local_path
+from skyframe.sources import file_store
+from skyframe.storage import new_id, to_local_path
 
 STATUS = T.StructType(
     [
@@ -35,29 +37,13 @@ def _spread(plan: DataFrame, key: str, partitions: int | None) -> DataFrame:
     return plan.repartition(n, F.xxhash64(key))
 
 
-def _open_source(url: str, timeout: float):
-    if url.startswith(("http://", "https://", "file:")):
-        import urllib.request
-
-        return urllib.request.urlopen(url, timeout=timeout)
-    return open(url, "rb")
-
-
 def _download(url: str, target: str, length: int | None, timeout: float) -> tuple:
-    target = to_local_path(target)
-    if os.path.exists(target) and (length is None or os.path.getsize(target) == length):
-        return url, target, "present", os.path.getsize(target)
-    part = target + ".part"
     try:
-        os.makedirs(os.path.dirname(target) or ".", exist_ok=True)
-        written = 0
-        with _open_source(url, timeout) as src, open(part, "wb") as out:
-            while chunk := src.read(_CHUNK):
-                out.write(chunk)
-                written += len(chunk)
-        if length is not None and written != length:
-            return url, target, f"incomplete: {written} of {length} bytes", written
-        os.replace(part, target)
+        present = file_store.size(target)
+        if present is not None and length in (None, present):
+            return url, target, "present", present
+        with file_store.open_file(url, timeout) as source:
+            written = file_store.write_file(target, file_store.chunks(source), length, replace=True)
         return url, target, "downloaded", written
     except OSError as err:
         return url, target, f"failed: {type(err).__name__}: {err}", None
@@ -99,7 +85,7 @@ def _unpack(archive: str, target: str) -> tuple:
                     continue
                 dest = os.path.join(root, member.name)
                 os.makedirs(os.path.dirname(dest), exist_ok=True)
-                part = dest + ".part"
+                part = f"{dest}.{new_id()}.part"
                 with tar.extractfile(member) as src, open(part, "wb") as out:
                     while chunk := src.read(_CHUNK):
                         out.write(chunk)
@@ -125,24 +111,10 @@ def unpack_all(plan: DataFrame, partitions: int | None = None) -> DataFrame:
 
 
 def _publish(local_path: str, bucket_path: str) -> tuple:
-    if "://" in bucket_path and not bucket_path.startswith("file:"):
-        return local_path, bucket_path, "failed: only file-system targets are supported by this step", None
-    src, dest = to_local_path(local_path), to_local_path(bucket_path)
-    if os.path.exists(dest):
-        return local_path, bucket_path, "exists", os.path.getsize(dest)
-    part = f"{dest}.part-{os.getpid()}"
     try:
-        os.makedirs(os.path.dirname(dest) or ".", exist_ok=True)
-        with open(src, "rb") as fin, open(part, "wb") as out:
-            while chunk := fin.read(_CHUNK):
-                out.write(chunk)
-        try:
-            os.link(part, dest)
-        except FileExistsError:
-            return local_path, bucket_path, "exists", os.path.getsize(dest)
-        finally:
-            os.remove(part)
-        return local_path, bucket_path, "published", os.path.getsize(dest)
+        with file_store.open_file(local_path) as source:
+            written = file_store.write_file(bucket_path, file_store.chunks(source))
+        return local_path, bucket_path, "exists" if written is None else "published", file_store.size(bucket_path)
     except OSError as err:
         return local_path, bucket_path, f"failed: {type(err).__name__}: {err}", None
 

@@ -74,3 +74,21 @@ def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
         stream.write(bytearray(data))
     finally:
         stream.close()
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a file of known, small size."""
+    stream = file_system(spark, path).open(_hadoop_path(spark, path))
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def write_new(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write a small file that appears complete or not at all; fails if there is one already."""
+    part = f"{path}.{new_id()}.part"
+    write_bytes(spark, part, data)
+    if exists(spark, path) or not file_system(spark, path).rename(_hadoop_path(spark, part), _hadoop_path(spark, path)):
+        file_system(spark, part).delete(_hadoop_path(spark, part), False)
+        raise FileExistsError(f"{path} was written by another job")

@@ -24,9 +24,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.window import Window
 
-from skyframe import storage
 from skyframe.operators import cleaning
 from skyframe.schemas import TABLE_COLUMNS, TABLE_SCHEMA
+from skyframe.sinks.versioned_table import VersionedTable
 
 # Vectors may come four hours after their hourly file was due; a file spans an hour, and a gap may bridge two of them.
 LATENESS = "5 hours 5 minutes"
@@ -234,6 +234,12 @@ def _positions(best: DataFrame) -> DataFrame:
 
 
 POSITION_BUCKETS = 64
+_BEST = T.StructType(
+    [T.StructField("t", T.LongType()), T.StructField("lr", T.IntegerType()), T.StructField("lv", T.DoubleType()),
+     T.StructField("lat", T.DoubleType()), T.StructField("lon", T.DoubleType()), T.StructField("callsign", T.StringType()),
+     T.StructField("geoaltitude", T.DoubleType()), T.StructField("velocity", T.DoubleType()), T.StructField("time", T.IntegerType())]
+)
+_POSITIONS = T.StructType([T.StructField("icao24", T.StringType()), T.StructField("best", _BEST)])
 
 
 def _bucket() -> Column:
@@ -243,37 +249,25 @@ def _bucket() -> Column:
 def _upsert_positions(table: str):
     """Merge a batch of newest positions into the position table by address.
 
-    The table is partitioned by a hash bucket of the address; a batch rewrites only the buckets its
-    addresses fall in (dynamic partition overwrite, after a reliable checkpoint of the new contents,
-    since those buckets are also read). The merge keeps the smaller sort key, so a late vector never
+    The table is partitioned by a hash bucket of the address; a batch replaces only the buckets its
+    addresses fall in, all in one commit. The merge keeps the smaller sort key, so a late vector never
     replaces a newer one and replaying a batch changes nothing.
     """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         changes = batch.withColumn("bucket", _bucket())
-        current = read_position_table(spark, table, raw=True)
-        if current is not None:
-            touched = changes.select("bucket").distinct()
-            changes = current.join(touched, "bucket", "left_semi").unionByName(changes)
-        merged = latest_of(changes.withColumnRenamed("best", "_rank")).withColumn("bucket", _bucket())
-        storage.shared_root(spark)
-        stable = merged.checkpoint(eager=True)
-        (stable.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(table))
+        touched = [r["bucket"] for r in changes.select("bucket").distinct().collect()]
+        stored = VersionedTable(spark, table, "bucket")
+        both = stored.read(_POSITIONS, touched).unionByName(changes)
+        stored.replace(latest_of(both.withColumnRenamed("best", "_rank")).withColumn("bucket", _bucket()), touched)
 
     return upsert
 
 
-def read_position_table(spark: SparkSession, table: str, raw: bool = False) -> DataFrame | None:
-    """The position table, or None before the first batch."""
-    try:
-        best = spark.read.parquet(table)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
-    return best.select("icao24", "best", "bucket") if raw else _positions(best)
+def read_position_table(spark: SparkSession, table: str) -> DataFrame:
+    """The newest position of every address."""
+    return _positions(VersionedTable(spark, table, "bucket").read(_POSITIONS))
 
 
 def latest_position_writer(stream: DataFrame, table: str) -> DataStreamWriter:
