@@ -78,3 +78,32 @@ def valid_position(lat_col="lat", lon_col="lon") -> Column:
         la.isNotNull() & lo.isNotNull() & ~F.isnan(la) & ~F.isnan(lo)
         & la.between(-90.0, 90.0) & lo.between(-180.0, 180.0)
     )
+
+
+def cells_per_band(band: Column, band_deg: float) -> Column:
+    """Into how many cells of at least about the band's own height a latitude band is divided."""
+    farthest = F.greatest(F.abs(band * band_deg), F.abs((band + 1) * band_deg))
+    return F.greatest(F.lit(1), F.floor(F.cos(F.radians(F.least(farthest, F.lit(90.0)))) * 360.0 / band_deg)).cast("int")
+
+
+def grid_cell(lat: Column, lon: Column, band_deg: float) -> Column:
+    """The cell that holds a point: its latitude band of ``band_deg`` degrees and its number in the band; lon 180 is lon -180."""
+    band = F.floor(lat / band_deg).cast("int")
+    n = cells_per_band(band, band_deg)
+    return F.struct(band.alias("band"), F.pmod(F.floor((lon + 180.0) * n / 360.0), n).cast("int").alias("cell"))
+
+
+def cells_within(lat: Column, lon: Column, radius_m: float, band_deg: float) -> Column:
+    """All cells of :func:`grid_cell` that a circle may touch, also across the ±180° meridian and over the poles."""
+    reach = math.degrees(radius_m / EARTH_RADIUS_M) * 1.000001 + 1e-9
+    ratio = F.lit(math.sin(math.radians(reach))) / F.cos(F.radians(lat))
+    # The circle's widest meridians; one that holds a pole touches all.
+    width = F.when((F.abs(lat) + reach >= 90.0) | (ratio >= 1.0), F.lit(180.0)).otherwise(F.degrees(F.asin(F.least(ratio, F.lit(1.0)))) * 1.000001 + 1e-9)
+    bands = F.sequence(F.floor((lat - reach) / band_deg).cast("int"), F.floor((lat + reach) / band_deg).cast("int"))
+
+    def in_band(band: Column) -> Column:
+        n = cells_per_band(band, band_deg)
+        first, last = (F.floor((lon + d + 180.0) * n / 360.0).cast("int") for d in (-width, width))
+        return F.transform(F.sequence(first, F.least(last, first + n - 1)), lambda c: F.struct(band.alias("band"), F.pmod(c, n).cast("int").alias("cell")))
+
+    return F.flatten(F.transform(bands, in_band))

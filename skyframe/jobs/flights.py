@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyframe import storage
-from skyframe.operators import cleaning, flights
+from skyframe.jobs.fragments import KEPT_PREDICATE_SQL
+from skyframe.operators import cleaning, flights, separation
 from skyframe.operators.keyed import flight_records
 from skyframe.sources import tables
 from skyframe.sources.keyed import write_records
@@ -268,3 +269,41 @@ ev AS (
 SELECT airport, date, CAST(sum(dep) AS BIGINT) AS departures, CAST(sum(arr) AS BIGINT) AS arrivals
 FROM ev GROUP BY airport, date
 """
+
+
+def flight_endpoint_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where did each estimated flight end: the vector nearest to its last-seen time."""
+    return flights.with_nearest_vector(tables.load(spark, data_dir, "flight_estimates_1s"), tables.states(spark, data_dir))
+
+
+FLIGHT_ENDPOINT_NEAREST_SQL = """
+WITH v AS (SELECT * FROM state_vectors WHERE lat IS NOT NULL AND lon IS NOT NULL AND NOT isnan(lat) AND NOT isnan(lon)),
+f AS (SELECT row_number() OVER () AS id, * FROM flight_estimates_1s),
+c AS (
+  SELECT f.id, v.time, v.lat, v.lon, v.baroaltitude,
+         row_number() OVER (PARTITION BY f.id ORDER BY abs(v.time - f.lastseen), v.time, v.lat, v.lon, v.baroaltitude NULLS LAST) AS n
+  FROM f JOIN v USING (icao24, callsign) WHERE abs(v.time - f.lastseen) <= 300
+)
+SELECT f.* EXCLUDE (id), c.time AS end_time, c.lat AS lat2, c.lon AS lon2, c.baroaltitude AS alt2
+FROM f LEFT JOIN c ON f.id = c.id AND c.n = 1
+"""
+
+
+def separation_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which airborne aircraft came within five nautical miles and 300 m of height of each other."""
+    return separation.separation_losses(cleaning.kept_rows(tables.states(spark, data_dir)).where("NOT onground"))
+
+
+SEPARATION_LOSSES_SQL = f"""
+WITH k AS (
+  SELECT DISTINCT icao24, time, lat, lon, geoaltitude FROM state_vectors
+  WHERE {KEPT_PREDICATE_SQL} AND NOT onground AND abs(lat) <= 90 AND isfinite(geoaltitude)
+), d AS (
+  SELECT a.icao24 AS icao24_a, b.icao24 AS icao24_b, a.time,
+         2 * 6371008.8 * asin(least(1, sqrt(pow(sin(radians(b.lat - a.lat) / 2), 2)
+           + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lon - a.lon) / 2), 2)))) AS m
+  FROM k a JOIN k b ON a.time = b.time AND a.icao24 < b.icao24 AND abs(a.geoaltitude - b.geoaltitude) < 300 AND abs(a.lat - b.lat) < 0.1
+)
+SELECT icao24_a, icao24_b, min(time) AS first_time, max(time) AS last_time, count(DISTINCT time) AS seconds, min(m) AS min_distance_m
+FROM d WHERE m <= 9260 GROUP BY icao24_a, icao24_b
+"""

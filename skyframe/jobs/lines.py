@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skyframe import storage
-from skyframe.operators import lines
+from skyframe.operators import lines, quality
 from skyframe.schemas import BOOLEAN_FIELDS, DOUBLE_FIELDS, STATE_COLUMNS, TEXT_FIELDS
 from skyframe.sources import tables
 
@@ -92,3 +92,22 @@ DROP_NULL_IDS_SQL = (
     + f"SELECT file, line_no, {_field_sql('icao24')} AS icao24 FROM c "
     + f"WHERE reason IS NULL AND {_field_sql('icao24')} IS NOT NULL"
 )
+
+
+def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Do the CSV files carry the same vectors as the hourly table: pairs and leftovers per hour."""
+    return quality.reconciliation(lines.typed_rows(_classified(spark, data_dir)), tables.states(spark, data_dir))
+
+
+_FEED_COLUMNS_SQL = ", ".join([*STATE_COLUMNS, "hour"])
+FEED_RECONCILIATION_SQL = f"""
+WITH p AS ({READ_STATE_LINES_SQL}),
+r AS (
+  SELECT {_FEED_COLUMNS_SQL}, sum(a) AS a, sum(b) AS b FROM (
+    SELECT {_FEED_COLUMNS_SQL}, 1 AS a, 0 AS b FROM p UNION ALL SELECT {_FEED_COLUMNS_SQL}, 0, 1 FROM state_vectors
+  ) GROUP BY ALL
+)
+SELECT CAST(hour AS BIGINT) AS hour, CAST(sum(least(a, b)) AS BIGINT) AS in_both, CAST(sum(a - least(a, b)) AS BIGINT) AS only_lines,
+       CAST(sum(b - least(a, b)) AS BIGINT) AS only_vectors
+FROM r GROUP BY hour
+"""

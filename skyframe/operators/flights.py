@@ -251,3 +251,26 @@ def track_point_velocity(estimates: DataFrame, states: DataFrame, horizon_s: int
         "icao24", "callsign", "firstseen", "pos", "point_time",
         F.col("b.time").alias("vector_time"), F.col("b.v").alias("velocity"),
     )
+
+
+def with_nearest_vector(flights: DataFrame, states: DataFrame, tolerance_s: int = 300) -> DataFrame:
+    """Each of ``flights`` with the vector of its aircraft and callsign nearest to its last-seen time, at most ``tolerance_s`` away.
+
+    Of equally near vectors the earlier one counts, then the smallest lat, lon and baroaltitude (NaN after numbers, null last). Flights without any keep
+    their row with nulls. Vectors and flights meet in windows of time, of which each flight touches two, so one address' many vectors are
+    spread over windows, and only the nearest one of each flight goes on.
+    """
+    span = 2 * tolerance_s + 1
+    ends = flights.select("icao24", "callsign", "lastseen").distinct()
+    first, last = (F.floor((F.col("lastseen").cast("bigint") + d) / span) for d in (-tolerance_s, tolerance_s))
+    ends = ends.withColumn("window", F.explode(F.sequence(first, last)))
+    placed = ~F.isnan("lat") & ~F.isnan("lon") & F.col("lat").isNotNull() & F.col("lon").isNotNull()
+    vectors = states.where(placed).select("icao24", "callsign", F.floor(F.col("time").cast("bigint") / span).alias("window"), "time", "lat", "lon", "baroaltitude")
+    away = F.abs(F.col("time").cast("bigint") - F.col("lastseen"))
+    order = F.struct(away.alias("away"), "time", "lat", "lon", F.col("baroaltitude").isNull().alias("no_altitude"), "baroaltitude")
+    found = ends.join(vectors, ["icao24", "callsign", "window"]).where(away <= tolerance_s)
+    nearest = found.groupBy("icao24", "callsign", "lastseen").agg(F.min(order).alias("end"))
+    return flights.join(nearest, ["icao24", "callsign", "lastseen"], "left").select(
+        *[flights[c] for c in flights.columns], F.col("end.time").alias("end_time"), F.col("end.lat").alias("lat2"),
+        F.col("end.lon").alias("lon2"), F.col("end.baroaltitude").alias("alt2"),
+    )

@@ -105,3 +105,14 @@ def hourly_ingest_report(states: DataFrame) -> DataFrame:
         F.col("rejected_nan").cast("bigint").alias("rejected_nan"),
         (F.col("rows") - F.col("rejected_missing") - F.col("rejected_nan")).cast("bigint").alias("kept"),
     )
+
+
+def reconciliation(lines: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Per hour how many rows of both inputs (all state-vector columns and the hour) pair up, and how many of either are left over.
+
+    Rows pair when all columns are equal; null equals null and NaN equals NaN. Repeated rows pair as often as both inputs have them.
+    """
+    sides = [df.select(*TABLE_COLUMNS, F.lit(a).alias("a"), F.lit(b).alias("b")) for df, a, b in ((lines, 1, 0), (vectors, 0, 1))]
+    rows = sides[0].union(sides[1]).groupBy(*TABLE_COLUMNS).agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
+    both = F.least("a", "b")
+    return rows.groupBy("hour").agg(F.sum(both).alias("in_both"), F.sum(F.col("a") - both).alias("only_lines"), F.sum(F.col("b") - both).alias("only_vectors"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TABLES = [
-    "state_vectors", "flight_estimates", "hash_records", "fund_responses", "staged_files", "state_lines",
+    "state_vectors", "flight_estimates", "flight_estimates_1s", "hash_records", "fund_responses", "staged_files", "state_lines",
     "search_requests",
 ]
 
