@@ -66,7 +66,7 @@ def _plain(texts: pa.Array) -> pa.Array:
 
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for at, n in pieces(batch["text"]):
+        for at, n in pieces(batch["text"], 2 << 20):
             yield batch.slice(at, n)
 
 
@@ -154,7 +154,7 @@ def _counts(scan: int, ranges: int, reached: Broadcast, batches: Iterator[pa.Rec
             at = at[since[at] > scan - SHARDS]
             found.append(_summed(keys[at], since[at], np.ones(len(at), np.int64)))
             size += len(found[-1][0])
-        if size > RUN:
+        if size > RUN // 2:
             yield from runs(found)
             found, size = [], 0
     if found:
@@ -186,14 +186,17 @@ def _merge(scan: int, rows: pa.Table) -> pa.Table:
 
 
 def _named(frequent: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Key, language and text of each batch's phrases whose place is among the ``frequent`` ones."""
+    """Key, language and text of the phrases whose place is among the ``frequent`` ones, mostly once for each task."""
+    seen = np.zeros(0, np.uint64)
     for batch in _parts(batches):
         words = _Words(batch["text"])
         for length, keys, whole in words.phrases(batch["lang"]):
             place = _place(keys)
             at = np.flatnonzero(whole & ((frequent.value[place >> 3] >> (place & 7)) & 1 == 1))
             unique, one = np.unique(keys[at], return_index=True)
-            at = at[one]
+            fresh = ~np.isin(unique, seen, assume_unique=True)
+            unique, at = unique[fresh], at[one[fresh]]
+            seen = np.concatenate([seen if len(seen) < RUN else seen[:0], unique])
             texts = _slices(words.data, words.first[at], words.end[at + length - 1])
             langs = batch["lang"].take(pa.array(words.text[at]))
             yield pa.RecordBatch.from_arrays([pa.array(unique.view(np.int64)), langs, texts, pa.array(np.full(len(at), length, np.int32))], ["key", "lang", "phrase", "length"])
