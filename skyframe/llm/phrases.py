@@ -9,7 +9,7 @@ Which phrases have reached the threshold, and in which scan, is kept in a table
 counted that needn't be; it is counted for a full cycle like the others, so counts are exact in any case.
 
 Most phrases that take part turn out to be rare, so open counts travel as sorted runs of 64-bit hashes, packed into a row for each range of hashes, and
-the frequent ones get their text in a last scan. The number of ranges grows with the number of words, so each is merged in bounded memory.
+the frequent ones get their text in the end. The number of ranges grows with the number of words, so each is merged in bounded memory.
 
 Words lie between spaces and tabs, A-Z count as a-z; punctuation and line breaks end a phrase. Everything is counted for each language of its own; a null
 language counts as ``und``, a null text as empty.
@@ -41,6 +41,8 @@ SHARDS = 3
 #: Places of the table of phrases that have reached the threshold, one byte each, and the value of a free place.
 PLACES, FREE = 1 << 25, 255
 
+#: Bounds, out of the last one, of the parts of the texts that are searched for the wording of frequent phrases.
+PARTS = (2, 8, 32)
 #: Entries of a run, and words for each range of hashes.
 RUN = 1_000_000
 
@@ -231,11 +233,27 @@ def frequent_phrases(spark: SparkSession, documents: DataFrame, path: str) -> tu
         running = merged.select("range", "keys", "n", "since", "old")
         scan += 1
     found = spark.read.schema(_MERGED).parquet(f"{path}/scans").select(F.explode("found").alias("x")).select("x.*")
-    place = F.shiftright("key", 2).bitwiseAND(PLACES - 1)
-    frequent = spark.sparkContext.broadcast(bits(found.select(place.alias("place")), PLACES))
-    names = texts.select("lang", "text").mapInArrow(functools.partial(_named, frequent), "key bigint, lang string, phrase string, length int")
-    names = names.groupBy("key").agg(F.min(F.struct("lang", "phrase", "length")).alias("own"))
-    return found.join(names, "key").select("own.lang", "own.phrase", "own.length", "n"), words
+    return _with_text(found, texts, f"{path}/named"), words
+
+
+def _with_text(found: DataFrame, texts: DataFrame, path: str) -> DataFrame:
+    """The frequent phrases ``found`` (key, n) with language, text and length.
+
+    Most of them occur in any part of the texts. So each scan takes a larger part, and only looks for those that the scans before have not come across.
+    """
+    spark, part, done = texts.sparkSession, F.pmod(F.xxhash64("text", "lang"), F.lit(PARTS[-1])), 0
+    schema = "key bigint, n bigint, lang string, phrase string, length int"
+    for k, until in enumerate(PARTS):
+        place = F.shiftright("key", 2).bitwiseAND(PLACES - 1)
+        frequent = spark.sparkContext.broadcast(bits(found.select(place.alias("place")), PLACES))
+        own = texts.where((part >= done) & (part < until)).select("lang", "text")
+        names = own.mapInArrow(functools.partial(_named, frequent), "key bigint, lang string, phrase string, length int")
+        names = names.groupBy("key").agg(F.min(F.struct("lang", "phrase", "length")).alias("own"))
+        found.join(names, "key").select("key", "n", "own.*").write.parquet(f"{path}/part={k}")
+        frequent.destroy()
+        found = found.join(spark.read.schema(schema).parquet(f"{path}/part={k}"), "key", "left_anti")
+        done = until
+    return spark.read.schema(schema).parquet(path).select("lang", "phrase", "length", "n")
 
 
 def collocations(spark: SparkSession, documents: DataFrame) -> DataFrame:
