@@ -34,7 +34,7 @@ from skyframe.storage import new_id, run_folder, write_bytes
 
 LEXICON_WORDS = 50_000
 #: Runs between spaces, and words, that a task remembers, or counts, before it starts anew; texts that it splits at once.
-REMEMBERED, TEXTS_AT_ONCE = 300_000, 200
+REMEMBERED, TEXTS_AT_ONCE = 150_000, 200
 #: Letters up to which a word's pairs are searched one by one.
 SHORT_WORD = 32
 
