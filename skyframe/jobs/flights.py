@@ -7,7 +7,6 @@ SQL over tables registered under their names (used to test the job).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from skyframe import storage
 from skyframe.jobs.fragments import KEPT_PREDICATE_SQL
