@@ -32,7 +32,8 @@ from skyframe.llm.word_hashes import by_pieces
 from skyframe.sources.tables import load
 from skyframe.storage import new_id, run_folder, write_bytes
 
-LEXICON_WORDS = 50_000
+#: Words of the lexicon, and letters of each, at most.
+LEXICON_WORDS, LONGEST_WORD = 50_000, 64
 #: Runs between spaces, and words, that a task remembers, or counts, before it starts anew; texts that it splits at once.
 REMEMBERED, TEXTS_AT_ONCE = 150_000, 200
 #: Letters up to which a word's pairs are searched one by one.
@@ -196,8 +197,12 @@ class Lexicon:
         return found
 
 
-def frequent_words(documents: DataFrame, definition: str, limit: int) -> list[str]:
-    """The ``limit`` most frequent words of all documents; tasks add up what they count before it is shuffled."""
+def frequent_words(documents: DataFrame, definition: str, limit: int, path: str) -> list[str]:
+    """The most frequent words of all documents, ``limit`` at most; tasks add up what they count before it is shuffled.
+
+    The counts are kept at ``path``. How many words have which level of counts tells from which level on they fit the limit, so no others are
+    collected. Words that occur once, or are longer than ``LONGEST_WORD``, are left out.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rules, seen = WordRules(definition), Counter()
@@ -218,16 +223,26 @@ def frequent_words(documents: DataFrame, definition: str, limit: int) -> list[st
         yield table()
 
     words = documents.select("text").mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    return [r["word"] for r in words.orderBy(F.desc("n"), "word").limit(limit).collect()]
+    # Sixteen levels for each doubling; the counts below 16 have levels of their own.
+    level = F.floor(F.log2("n") * 16)
+    words.where((F.col("n") > 1) & (F.length("word") <= LONGEST_WORD)).withColumn("level", level).write.parquet(path)
+    words = documents.sparkSession.read.parquet(path)
+    least, total = None, 0
+    for row in words.groupBy("level").count().orderBy(F.desc("level")).collect():
+        total += row["count"]
+        if total > limit:
+            break
+        least = row["level"]
+    return [] if least is None else [r["word"] for r in words.where(F.col("level") >= least).select("word").collect()]
 
 
 def share_lexicon(spark: SparkSession, documents: DataFrame, definition: str, words: int = LEXICON_WORDS) -> str:
     """Compile the lexicon of the documents' most frequent words and give every executor its file; returns the file's name."""
-    rules = WordRules(definition)
-    entries = sorted((word.encode(), rules.merged(word)) for word in frequent_words(documents, definition, words))
+    rules, folder = WordRules(definition), run_folder(spark, "bpe")
+    entries = sorted((word.encode(), rules.merged(word)) for word in frequent_words(documents, definition, words, f"{folder}/words"))
     file, name = io.BytesIO(), f"lexicon-{new_id()}.npy"
     np.save(file, compile_lexicon(entries))
-    path = f"{run_folder(spark, 'bpe')}/{name}"
+    path = f"{folder}/{name}"
     write_bytes(spark, path, file.getvalue())
     spark.sparkContext.addFile(path)
     return name

@@ -29,6 +29,8 @@ def components(spark: SparkSession, edges: DataFrame, folder: str) -> DataFrame:
         if (now := _state(current)) == state:
             break
         state = now
+    else:
+        raise RuntimeError("The components still change after 99 rounds")
     return current.select(F.col("a").alias("node"), F.col("b").alias("root")).union(current.select("b", "b").distinct())
 
 

@@ -5,7 +5,7 @@ A-Z count as a-z. Documents whose sets overlap by 75 % or more of their union ar
 
 1. Documents with equal sets count once. Every other step works on one row per distinct set.
 2. Each set is posted under all coordinate-value pairs of its signature. Two sets with a similarity of 0.75 agree in 48 of 64
-   coordinates on average, and in fewer than ``MATCHES`` with a chance of about 1 in 50,000. A set that shares fewer coordinates
+   coordinates on average, and in fewer than ``MATCHES`` with a chance of about 1 in 23,000. A set that shares fewer coordinates
    than that with any others is done: it has no partner.
 3. A pair with ``MATCHES`` common postings has one among the ``COORDINATES - MATCHES + 1`` shortest lists of either set, so only
    those are merged and the longest are skipped. That leaves out what long common passages bring about. Of lists with equal

@@ -31,3 +31,12 @@ def test_lexicon_finds_its_words_and_no_others():
     assert lexicon.lookup([w for w, _ in entries] + [b"t", b"tapss", b"x", b""]) == [ids for _, ids in entries] + [None] * 4
     assert len(lexicon.key) == 6  # t, a, o, p, s and the s of "s": the ends of "taps" and "tops" are shared
     assert bpe.Lexicon(bpe.compile_lexicon([])).lookup([b"a"]) == [None]
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR names no tokenizers")
+def test_frequent_words_fit_the_limit(spark, tmp_dir):
+    with open(f"{tokenizer_folder()}/word_bpe_49k.json", encoding="utf-8") as file:
+        definition = file.read()
+    rows = documents(spark, [(1, "a a a a b b b c c d"), (2, "a b c c e" + " " + "x" * 100), (3, "x" * 100), (4, None)])
+    found = [sorted(bpe.frequent_words(rows, definition, limit, f"{tmp_dir}/{limit}")) for limit in (0, 1, 2, 3, 9)]
+    assert found == [[], ["a"], ["a"], ["a", "b", "c"], ["a", "b", "c"]]  # b and c are equally frequent
