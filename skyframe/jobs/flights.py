@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyframe import storage
 from skyframe.jobs.fragments import KEPT_PREDICATE_SQL
-from skyframe.operators import cleaning, flights, separation
+from skyframe.operators import airports, cleaning, flights, separation
 from skyframe.operators.keyed import flight_records
 from skyframe.sources import tables
 from skyframe.sources.keyed import write_records
@@ -306,3 +306,38 @@ WITH k AS (
 SELECT icao24_a, icao24_b, min(time) AS first_time, max(time) AS last_time, count(DISTINCT time) AS seconds, min(m) AS min_distance_m
 FROM d WHERE m <= 9260 GROUP BY icao24_a, icao24_b
 """
+
+
+def flight_airports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From and to which airport went every flight built from the vectors, by where estimated flights took off and landed."""
+    kept = cleaning.kept_rows(tables.states(spark, data_dir))
+    return airports.flight_airports(spark, kept, tables.load(spark, data_dir, "flight_estimates"), storage.run_folder(spark, "flight_airports"))
+
+
+FLIGHT_AIRPORTS_SQL = f"""
+WITH k AS (SELECT DISTINCT icao24, callsign, time, lat, lon, geoaltitude FROM state_vectors WHERE {KEPT_PREDICATE_SQL}),
+t AS (SELECT DISTINCT icao24, callsign, time FROM k),
+g AS (SELECT *, CASE WHEN time - lag(time) OVER (PARTITION BY icao24, callsign ORDER BY time) <= 300 THEN 0 ELSE 1 END AS s FROM t),
+i AS (SELECT *, sum(s) OVER (PARTITION BY icao24, callsign ORDER BY time) AS n FROM g),
+f AS (SELECT icao24, callsign, min(time) AS firstseen, max(time) AS lastseen FROM i GROUP BY icao24, callsign, n),
+e AS (SELECT *, unnest(track) AS p FROM flight_estimates),
+p AS (
+  SELECT estdepartureairport AS code, p.latitude AS lat, p.longitude AS lon FROM e
+  WHERE p.time = firstseen AND estdepartureairport IS NOT NULL AND (p.altitude IS NULL OR p.altitude < 1500)
+  UNION
+  SELECT estarrivalairport, p.latitude, p.longitude FROM e
+  WHERE p.time = lastseen AND estarrivalairport IS NOT NULL AND (p.altitude IS NULL OR p.altitude < 1500)
+), d AS (
+  SELECT k.icao24, k.callsign, k.time, p.code,
+         2 * 6371008.8 * asin(least(1, sqrt(pow(sin(radians(p.lat - k.lat) / 2), 2)
+           + cos(radians(k.lat)) * cos(radians(p.lat)) * pow(sin(radians(p.lon - k.lon) / 2), 2)))) AS m
+  FROM k JOIN p ON abs(k.lat - p.lat) < 0.1
+  WHERE k.geoaltitude < 1500 AND (k.icao24, k.callsign, k.time) IN (SELECT (icao24, callsign, firstseen) FROM f UNION SELECT (icao24, callsign, lastseen) FROM f)
+), c AS (
+  SELECT icao24, callsign, time, code, row_number() OVER (PARTITION BY icao24, callsign, time ORDER BY m, code) AS r FROM d WHERE m <= 10000
+)
+SELECT f.icao24, f.callsign, CAST(f.firstseen AS INTEGER) AS firstseen, CAST(f.lastseen AS INTEGER) AS lastseen,
+       a.code AS estdepartureairport, b.code AS estarrivalairport
+FROM f LEFT JOIN c a ON a.icao24 = f.icao24 AND a.callsign = f.callsign AND a.time = f.firstseen AND a.r = 1
+LEFT JOIN c b ON b.icao24 = f.icao24 AND b.callsign = f.callsign AND b.time = f.lastseen AND b.r = 1
+"""
