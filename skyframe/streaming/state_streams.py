@@ -27,6 +27,7 @@ from pyspark.sql.window import Window
 from skyframe.operators import cleaning
 from skyframe.schemas import TABLE_COLUMNS, TABLE_SCHEMA
 from skyframe.sinks.versioned_table import VersionedTable
+from skyframe.storage import exists
 
 # Vectors may come four hours after their hourly file was due; a file spans an hour, and a gap may bridge two of them.
 LATENESS = "5 hours 5 minutes"
@@ -299,3 +300,38 @@ def read_ingested(spark: SparkSession, table: str) -> DataFrame:
     """The ingested table in its column order, with the hour in its original type."""
     df = spark.read.parquet(table)
     return df.select(*TABLE_COLUMNS[:-1], F.col("hour").cast("bigint").alias("hour"), "geo")
+
+
+# Late vectors ------------------------------------------------------------------------------------------
+
+BATCH_REPORT = "hour bigint, rows bigint, watermark bigint, too_late bigint, latest bigint, batch int"
+
+
+def late_vectors_writer(stream: DataFrame, sink: str, lateness_s: int = 3600) -> DataStreamWriter:
+    """One report row per micro-batch: its vectors, and those whose event hour the watermark had closed before.
+
+    The watermark trails the greatest time of all earlier batches by ``lateness_s``. That time is part of each report row, so a restarted
+    stream finds it in the sink, and a batch that is replayed sees the same earlier batches as before. ``hour`` is the batch's last arrival hour.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        earlier = _batch_reports(batch.sparkSession, sink)
+        latest = earlier and earlier.where(F.col("batch") < batch_id).agg(F.max("latest")).first()[0]
+        watermark = F.lit(None if latest is None else latest - lateness_s).cast("bigint")
+        time = F.col("time").cast("bigint")
+        hour_end = time - F.pmod(time, F.lit(3600)) + 3600
+        report = batch.agg(
+            F.max("hour").cast("bigint").alias("hour"), F.count(F.lit(1)).alias("rows"), F.count_if(hour_end <= watermark).alias("too_late"), F.max(time).alias("latest")
+        )
+        report.withColumn("watermark", watermark).write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+
+    return stream.select("hour", "time").writeStream.foreachBatch(write)
+
+
+def _batch_reports(spark: SparkSession, sink: str) -> DataFrame | None:
+    return spark.read.schema(BATCH_REPORT).parquet(sink) if exists(spark, sink) else None
+
+
+def late_vectors(spark: SparkSession, sink: str) -> DataFrame:
+    """The report rows of all micro-batches so far."""
+    return spark.read.schema(BATCH_REPORT).parquet(sink).select("hour", "rows", "watermark", "too_late")
