@@ -7,10 +7,8 @@ size doesn't depend on the number of members; with very many of them more rows p
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
 
 PLACES = 1 << 27
 
@@ -30,14 +28,20 @@ def _place(value: Column) -> Column:
     return F.pmod(F.xxhash64(value), F.lit(PLACES))
 
 
-def may_be_in(value: Column, members: DataFrame) -> Column:
-    """True for every ``value`` that the only column of ``members`` holds, and for few others."""
-    table = bits(members.select(_place(F.col(members.columns[0])).alias("place")), PLACES)
-    shared = members.sparkSession.sparkContext.broadcast(table)
-
-    @F.arrow_udf(BooleanType())
-    def held(places: pa.Array) -> pa.Array:
-        at = places.to_numpy()
-        return pa.array((shared.value[at >> 3] >> (at & 7)) & 1 == 1)
-
-    return held(_place(value))
+def may_be_in(rows: DataFrame, value: str, members: DataFrame) -> DataFrame:
+    """``rows`` whose column ``value`` is in the only column of ``members``, and few others.
+
+    The bitmaps, 16 MB at most, are broadcast; no row leaves the JVM.
+    """
+    place = F.col("place") + 1
+    bitmaps = (
+        members.select(_place(F.col(members.columns[0])).alias("place"))
+        .select(F.bitmap_bucket_number(place).alias("bucket"), F.bitmap_bit_position(place).alias("bit"))
+        .groupBy("bucket")
+        .agg(F.bitmap_construct_agg("bit").alias("bitmap"))
+    )
+    own = _place(rows[value]) + 1
+    bit = F.bitmap_bit_position(own)
+    byte = F.conv(F.hex(F.substring(bitmaps["bitmap"], F.shiftright(bit, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    joined = rows.join(F.broadcast(bitmaps), F.bitmap_bucket_number(own) == bitmaps["bucket"])
+    return joined.where(F.getbit(byte, bit.bitwiseAND(7).cast("int")) == 1).select(*[rows[c] for c in rows.columns])

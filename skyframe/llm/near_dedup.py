@@ -174,7 +174,7 @@ def candidate_links(sets: DataFrame, path: str) -> DataFrame:
     postings = sets.select("node", F.explode("postings").alias("posting"))
     postings.groupBy("posting").agg(F.count("*").alias("members")).where("members > 1").write.parquet(path)
     lists = sets.sparkSession.read.parquet(path)
-    postings = postings.where(may_be_in(F.col("posting"), lists.select("posting")))
+    postings = may_be_in(postings, "posting", lists.select("posting"))
     # What a set has in lists of its own comes first in the order by length and needs no merging.
     shared = (
         postings.join(lists, "posting")
@@ -203,7 +203,7 @@ def confirmed_links(groups: DataFrame, documents: DataFrame, path: str) -> DataF
             shingles = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(sets.view(np.int64)))
             yield pa.RecordBatch.from_arrays([batch["node"], batch["root"], shingles], ["node", "root", "shingles"])
 
-    texts = documents.select(F.col("doc_id").alias("node"), "text").where(may_be_in(F.col("node"), groups.select("node")))
+    texts = may_be_in(documents.select(F.col("doc_id").alias("node"), "text"), "node", groups.select("node"))
     texts = texts.join(groups, "node").select("node", "root", "text")
     texts.mapInArrow(full, "node bigint, root bigint, shingles array<bigint>").write.parquet(path)
     members = texts.sparkSession.read.parquet(path)
