@@ -1,9 +1,9 @@
-"""Line deduplication: of lines that are equal, or differ by one word, the earliest stays.
+"""Line deduplication: a line goes if an earlier one stays that is equal or differs by one word.
 
 Lines are compared as words between white space, A-Z as a-z. Two lines within one inserted, deleted or replaced word have a common variant
 when at most one word of each is left out (their deletion neighbourhoods meet). All variants are emitted as hashes; equal ones meet in a
 grouping that keeps only the earliest line of each, so a variant that very many lines share costs one row for each of them and no pairs.
-The line found that way is then checked word by word.
+A line that goes makes no other one go; those near it only are compared again without it. The pairs found are then checked word by word.
 
 To emit few variants, a line takes part only if another line has the same first or last half: one changed word leaves one of the halves as
 it was. The changed word may be one in ``WORDS_PER_CHANGE`` of the longer line at most, so "first one" doesn't repeat "first only". Lines without
@@ -16,6 +16,7 @@ Rows that repeat an id and its text count as one. Null texts have no lines.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyframe.llm.bitmap_filter import may_be_in
 from skyframe.llm.word_hashes import SPACED, hashed_words, mix, pieces
 from skyframe.sources.tables import load
 from skyframe.storage import run_folder
@@ -105,16 +107,16 @@ def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ).filter(pa.array(n > 0))
 
 
-_VARIANTS = f"{_ROW}, line_no int, role int, variant bigint, line string"
+_VARIANTS = "p bigint, role int, variant bigint, line string"
 
 
 def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every chosen line's variants. Role 0: one word is replaced, at a known place. Role 1: one word is left out. Role 2: none is."""
     for batch in _parts(batches):
         chosen = batch["lines"]
-        row, wanted = pc.list_parent_indices(chosen).to_numpy(), chosen.flatten().to_numpy()
+        row, wanted, p = pc.list_parent_indices(chosen).to_numpy(), *(chosen.flatten().field(k) for k in ("line_no", "p"))
         all_rows, _, lines = _lines(batch["text"])
-        lines = lines.take(pa.array(np.searchsorted(all_rows, row) + wanted))
+        lines = lines.take(pa.array(np.searchsorted(all_rows, row) + wanted.to_numpy()))
         words, bounds = hashed_words(lines, SPACED)
         first, end, sequences = bounds[:-1], bounds[1:], _Sequences(words)
         n = end - first
@@ -130,13 +132,8 @@ def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for own, variant, role in parts:
             source = pa.array(own)
             text = lines.take(source) if role == 2 else pa.nulls(len(own), pa.string())
-            yield pa.RecordBatch.from_arrays(
-                [
-                    *[batch[c].take(pa.array(row[own])) for c in ROW],
-                    pa.array(wanted[own], pa.int32()), pa.array(np.full(len(own), role, np.int32)), pa.array(variant), text.cast(pa.string()),
-                ],
-                [*ROW, "line_no", "role", "variant", "line"],
-            )
+            columns = [p.take(source), pa.array(np.full(len(own), role, np.int32)), pa.array(variant), text.cast(pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, ["p", "role", "variant", "line"])
 
 
 def one_word_apart(left: str, right: str) -> bool:
@@ -159,56 +156,85 @@ def _id(prefix: str = "") -> F.Column:
     return F.when(~F.col(f"{prefix}no_id"), F.col(f"{prefix}doc_id"))
 
 
-def near_earlier_lines(documents: DataFrame, lines: DataFrame, path: str) -> DataFrame:
-    """For distinct ``lines`` (first, n_words, halves) of ``documents`` (``ROW``, text) the earliest other one that is one word apart and comes before: columns first, near."""
-    spark = documents.sparkSession
+def _kept(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def lines_with_partners(lines: DataFrame, path: str) -> DataFrame:
+    """Those of the distinct ``lines`` (key, key2, first, n_words, halves) that share a half with another, numbered as ``p`` in the order of ``first``."""
     # The last two halves are those for a partner with one word more, the only one that a line just below the bound can have.
     partners = F.when(F.col("n_words") >= WORDS_PER_CHANGE, F.col("halves")).otherwise(F.slice("halves", 3, 2))
-    halves = lines.where(F.col("n_words") >= WORDS_PER_CHANGE - 1).select("first", F.explode(partners).alias("half"))
-    shared = halves.groupBy("half").agg(F.count_distinct("first").alias("n")).where("n > 1").select("half")
-    chosen = halves.join(shared, "half").select("first").distinct().groupBy(*[F.col(f"first.{c}").alias(c) for c in ROW]).agg(F.array_sort(F.collect_list("first.line_no")).alias("lines"))
-    texts = documents.join(chosen, ROW)
-    texts.mapInArrow(_variants, _VARIANTS).write.partitionBy("role").parquet(path)
-    rows = spark.read.schema(f"{_ROW}, line_no int, variant bigint, line string, role int").parquet(path)
-    rows = rows.withColumn("p", _position())
-    least = rows.groupBy("variant").agg(
-        F.min(F.when(F.col("role") != 1, F.col("p"))).alias("whole"), F.min(F.when(F.col("role") == 1, F.col("p"))).alias("less"), F.count("*").alias("n")
-    ).where("n > 1")
-    met = rows.select("variant", "role", "p").join(least.drop("n"), "variant")
-    near = met.select("p", F.when(F.col("role") == 2, F.col("less")).otherwise(F.col("whole")).alias("near")).where("near < p")
-    near = near.groupBy("p").agg(F.min("near").alias("near"))
-    whole = rows.where("role = 2").select("p", "line").dropDuplicates(["p"])  # repeated rows have the same positions
+    halves = lines.where(F.col("n_words") >= WORDS_PER_CHANGE - 1).select("key", F.explode(partners).alias("half"))
+    shared = _kept(halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half"), f"{path}/halves")
+    keys = may_be_in(halves, "half", shared).join(shared, "half", "left_semi").select("key").distinct()
+    ordered = lines.join(keys, "key", "left_semi").select("key", "key2", "first").orderBy("first")
+    return _kept(ordered.withColumn("p", F.monotonically_increasing_id()), f"{path}/chosen")
+
+
+def staying_partners(variants: DataFrame, path: str) -> DataFrame:
+    """For each line p of ``variants`` (variant, role, p) that goes, the earliest line one word apart that stays: columns p, near.
+
+    A line stays if none stays that is one word apart and comes before. In each round the lines whose earliest open neighbour has no earlier one itself go, and
+    the others look again among the lines that are left. So there are as many rounds as the longest chain of lines, each near the one before, needs.
+    """
+    gone = []
+    while True:
+        work = f"{path}/round-{len(gone)}"
+        whole, less = (F.min(F.when(test, F.col("p"))) for test in (F.col("role") != 1, F.col("role") == 1))
+        least = variants.groupBy("variant").agg(whole.alias("whole"), less.alias("less"), F.count("*").alias("n")).where("n > 1")
+        least = _kept(least.drop("n"), f"{work}/least")
+        near = F.when(F.col("role") == 2, F.col("less")).otherwise(F.col("whole"))
+        met = may_be_in(variants, "variant", least.select("variant")).join(least, "variant")
+        met = _kept(met.select("variant", "role", "p", near.alias("near")), f"{work}/met")
+        repeats = _kept(met.where("near < p").groupBy("p").agg(F.min("near").alias("near")), f"{work}/repeats")
+        open_ = repeats.select(F.col("p").alias("near"))
+        gone.append(_kept(repeats.join(open_, "near", "left_anti").select("p", "near"), f"{work}/gone"))
+        rest = _kept(repeats.join(open_, "near", "left_semi").select("p"), f"{work}/rest")
+        if rest.isEmpty():
+            return reduce(DataFrame.union, gone)
+        touched = met.join(rest, "p", "left_semi").select("variant").distinct()
+        variants = met.join(gone[-1], "p", "left_anti").join(touched, "variant", "left_semi").select("variant", "role", "p")
+
+
+def near_earlier_lines(documents: DataFrame, lines: DataFrame, path: str) -> DataFrame:
+    """For those of the distinct ``lines`` of ``documents`` (``ROW``, text) that go for another one, its position: columns key, key2, near."""
+    chosen = lines_with_partners(lines, path)
+    by_text = chosen.groupBy(*[F.col(f"first.{c}").alias(c) for c in ROW]).agg(F.collect_list(F.struct("first.line_no", "p")).alias("lines"))
+    documents.join(by_text, ROW).select("text", "lines").mapInArrow(_variants, _VARIANTS).write.partitionBy("role").parquet(f"{path}/variants")
+    rows = documents.sparkSession.read.schema("p bigint, variant bigint, line string, role int").parquet(f"{path}/variants")
+    near = staying_partners(rows.select("variant", "role", "p"), path)
+    whole = rows.where("role = 2").select("p", "line").dropDuplicates(["p"])  # repeated rows have the same lines
     pairs = near.join(whole, "p").join(whole.select(F.col("p").alias("near"), F.col("line").alias("near_line")), "near")
 
     @F.arrow_udf("boolean")
     def confirmed(left: pa.Array, right: pa.Array) -> pa.Array:
         return pa.array([one_word_apart(a, b) for a, b in zip(left.to_pylist(), right.to_pylist())], pa.bool_())
 
-    return pairs.where(confirmed("line", "near_line")).select(F.col("p").alias("first"), "near")
+    pairs = pairs.where(confirmed("line", "near_line")).select("p", F.col("near").alias("near_p"))
+    places = chosen.select(F.col("p").alias("near_p"), F.col("first").alias("near"))
+    return pairs.join(places, "near_p").join(chosen.select("p", "key", "key2"), "p").select("key", "key2", "near")
 
 
 def repeated(spark: SparkSession, documents: DataFrame) -> DataFrame:
-    """doc_id, text_hash and line_no of every line that an earlier one makes superfluous, with that line's position and whether both are equal."""
+    """doc_id, text_hash and line_no of every line that goes, with the position of the earlier one that stays for it, and whether both are equal."""
     work = run_folder(spark, "line_dedup")
-
-    def kept(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.parquet(f"{work}/{name}")
-        return spark.read.parquet(f"{work}/{name}")
-
     own = F.col("doc_id").cast("bigint")
     texts = documents.select(own.isNull().alias("no_id"), F.coalesce(own, F.lit(0)).cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
     schema = f"{_ROW}, line_no int, n_words int, key bigint, key2 bigint, halves array<bigint>"
-    places = kept(texts.mapInArrow(_described, schema), "places")
-    lines = places.groupBy("key", "key2").agg(F.min(_position()).alias("first"), F.first("n_words").alias("n_words"), F.first("halves").alias("halves"))
-    lines = kept(lines, "lines")
-    near = near_earlier_lines(texts, lines, f"{work}/variants")
-    earliest = kept(lines.select("key", "key2", "first").join(near, "first", "left"), "earliest")
-    keep = F.least("first", F.coalesce("near", "first"))
+    places = _kept(texts.mapInArrow(_described, schema), f"{work}/places")
+    lines = places.groupBy("key", "key2").agg(
+        F.min(_position()).alias("first"), F.first("n_words").alias("n_words"), F.first("halves").alias("halves"), F.count("*").alias("copies")
+    )
+    lines = _kept(lines, f"{work}/lines")
+    near = near_earlier_lines(texts, lines, work)
+    known = lines.select("key", "key2", "first", "copies").join(near, ["key", "key2"], "left").where("copies > 1 OR near IS NOT NULL")
+    known = _kept(known.select("key", "key2", F.coalesce("near", "first").alias("keep"), near["near"].isNull().alias("equal")), f"{work}/known")
     return (
-        places.select("key", "key2", *ROW, "line_no")
-        .join(earliest.withColumn("keep", keep), ["key", "key2"])
+        may_be_in(places.select("key", "key2", *ROW, "line_no"), "key", known.select("key"))
+        .join(known, ["key", "key2"])
         .where(_position() != F.col("keep"))
-        .select(_id().alias("doc_id"), "text_hash", "line_no", _id("keep.").alias("keep_doc_id"), F.col("keep.line_no").alias("keep_line_no"), (F.col("keep") == F.col("first")).alias("equal"))
+        .select(_id().alias("doc_id"), "text_hash", "line_no", _id("keep.").alias("keep_doc_id"), F.col("keep.line_no").alias("keep_line_no"), "equal")
     )
 
 

@@ -1,3 +1,5 @@
+import random
+
 from skyframe.llm import line_dedup
 from tests.llm.rows import documents, odd_texts, sentence
 
@@ -9,8 +11,24 @@ def test_earliest_of_equal_and_near_lines_stays(spark):
         (5, line + " more"), (6, line.replace("word4 ", "other ").replace("word8 ", "y ")), (7, "first  only\nfirst one"), (8, None), (9, "\n\n"),
     ]
     found = {(r.doc_id, r.line_no): (r.keep_doc_id, r.keep_line_no, r.equal) for r in line_dedup.repeated(spark, documents(spark, rows)).collect()}
-    # Line 6 has two words changed against line 1, but only one against line 3.
-    assert found == {(2, 0): (1, 0, True), (3, 0): (1, 0, False), (4, 0): (1, 0, False), (5, 0): (1, 0, False), (6, 0): (3, 0, False), (7, 0): (1, 1, True)}
+    # Line 6 has two words changed against line 1, and only one against line 3, which doesn't stay.
+    assert found == {(2, 0): (1, 0, True), (3, 0): (1, 0, False), (4, 0): (1, 0, False), (5, 0): (1, 0, False), (7, 0): (1, 1, True)}
+
+
+def test_every_line_that_goes_has_one_that_stays(spark):
+    random.seed(5)
+    lines = [" ".join(random.choices("abc", k=random.randint(1, 6))) for _ in range(150)]
+    lines += [" ".join(f"w{k}" for k in range(n)) for n in range(2, 9)]  # each one word longer than the one before
+    staying, expected = {}, {}
+    for i, line in enumerate(lines):
+        near = next((k for k, other in staying.items() if line_dedup.one_word_apart(other, line)), None)
+        if near is None:
+            staying[i] = line
+        else:
+            expected[i] = (near, lines[near] == line)
+    rows = [(i // 4, "\n".join(lines[i : i + 4])) for i in range(0, len(lines), 4)]
+    found = line_dedup.repeated(spark, documents(spark, rows)).collect()
+    assert {4 * r.doc_id + r.line_no: (4 * r.keep_doc_id + r.keep_line_no, r.equal) for r in found} == expected
 
 
 def test_short_lines_one_word_apart(spark):
