@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PLACES = 1 << 27
+#: Bytes of a bitmap that a lookup gets to see; it copies them.
+PART = 256
 
 
 def bits(places: DataFrame, n: int) -> np.ndarray:
@@ -39,9 +41,13 @@ def may_be_in(rows: DataFrame, value: str, members: DataFrame) -> DataFrame:
         .select(F.bitmap_bucket_number(place).alias("bucket"), F.bitmap_bit_position(place).alias("bit"))
         .groupBy("bucket")
         .agg(F.bitmap_construct_agg("bit").alias("bitmap"))
+        .select("bucket", "bitmap", F.explode(F.sequence(F.lit(0), F.lit(4096 // PART - 1))).alias("k"))
+        .select((F.col("bucket") * (4096 // PART) + F.col("k")).alias("part"), F.substring("bitmap", F.col("k") * PART + 1, F.lit(PART)).alias("bits"))
     )
     own = _place(rows[value]) + 1
     bit = F.bitmap_bit_position(own)
-    byte = F.conv(F.hex(F.substring(bitmaps["bitmap"], F.shiftright(bit, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    joined = rows.join(F.broadcast(bitmaps), F.bitmap_bucket_number(own) == bitmaps["bucket"])
+    at = F.shiftright(bit, 3).cast("int")
+    part = F.bitmap_bucket_number(own) * (4096 // PART) + F.floor(at / PART)
+    byte = F.conv(F.hex(F.substring(bitmaps["bits"], at % PART + 1, F.lit(1))), 16, 10).cast("int")
+    joined = rows.join(F.broadcast(bitmaps), part == bitmaps["part"])
     return joined.where(F.getbit(byte, bit.bitwiseAND(7).cast("int")) == 1).select(*[rows[c] for c in rows.columns])
