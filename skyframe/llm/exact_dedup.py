@@ -6,8 +6,8 @@ The index side of that join is neither shuffled nor read into memory, however la
 
 Texts are equal when they are identical after each run of white space is replaced by one space; null counts as empty.
 Of the documents of a batch with a new text, the one with the smallest ``doc_id`` stays; a text that the index holds
-already stays with the document that brought it. Null ids lose against others, and a group of null ids alone stays.
-Rows that repeat an id and its text share one decision.
+already stays with the document that brought it. Null ids lose against others. Rows that repeat an id (or have none) and its text
+share one decision; where they stay, ``without_copies`` keeps one of them.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyframe.llm.row_filter import only_kept
 from skyframe.sources.tables import load
 from skyframe.storage import child_names, new_id, run_folder
 
@@ -68,8 +69,6 @@ def kept_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_copies(spark: SparkSession, documents: DataFrame, index_path: str) -> DataFrame:
-    """``documents`` less those whose text stays with another document."""
-    dropped = deduplicate(spark, documents, index_path).where("NOT kept").select(F.col("doc_id").alias("dropped_id"), F.col("digest").alias("dropped_digest"))
-    # The id alone doesn't name a row: ids may be missing, or repeated with another text.
-    same = documents["doc_id"].eqNullSafe(dropped["dropped_id"]) & (text_digest(documents["text"]) == dropped["dropped_digest"])
-    return documents.join(dropped, same, "left_anti")
+    """One row of ``documents`` for each text that the index didn't hold before."""
+    decisions = deduplicate(spark, documents, index_path).select("doc_id", F.col("digest").alias("mark"), "kept")
+    return only_kept(documents, decisions, text_digest(documents["text"]), run_folder(spark, "exact_dedup"))

@@ -15,7 +15,7 @@ A-Z count as a-z. Documents whose sets overlap by 75 % or more of their union ar
 5. Within the groups that result, sets are compared in full, again in blocks, and the confirmed links form the final groups.
 
 Null, empty and blank texts have an empty set and no links. Rows that repeat a ``doc_id`` share one result; if their texts differ,
-the id links these texts. A row without ``doc_id`` belongs to the group of another row with the same set, else to none, and stays.
+the id links these texts; of rows that repeat id and text one stays. A row without ``doc_id`` belongs to the group of another row with the same set, else to none, and stays.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from skyframe.llm.bitmap_filter import may_be_in
 from skyframe.llm.components import components
+from skyframe.llm.row_filter import only_kept
 from skyframe.llm.word_hashes import hashed_words, mix, pieces, shingle_sets
 from skyframe.sources.tables import load
 from skyframe.storage import run_folder
@@ -242,7 +243,5 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def without_near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
     """``documents`` with one document, the one with the smallest id, of each group."""
-    dropped = grouped(spark, documents).where("NOT kept").select(F.col("doc_id").alias("dropped_id"), F.col("text_hash").alias("dropped_hash"))
-    # Rows without an id differ by their text only.
-    same = documents["doc_id"].eqNullSafe(dropped["dropped_id"]) & (F.xxhash64(documents["text"]) == dropped["dropped_hash"])
-    return documents.join(dropped, same, "left_anti")
+    decisions = grouped(spark, documents).select("doc_id", F.col("text_hash").alias("mark"), "kept")
+    return only_kept(documents, decisions, F.xxhash64(documents["text"]), run_folder(spark, "near_dedup"))

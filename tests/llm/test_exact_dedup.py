@@ -33,5 +33,12 @@ def test_only_the_copy_goes_where_ids_are_missing_or_repeated(spark, tmp_dir):
     assert sorted((str(r.doc_id), r.text) for r in rest) == [("1", "a"), ("2", "c"), ("None", "b")]
 
 
+def test_one_of_repeated_rows_stays(spark, tmp_dir):
+    table = documents(spark, [(None, "a"), (None, "a"), (None, "a "), (None, None), (3, "b"), (3, "b"), (4, "b")])
+    rest = exact_dedup.without_copies(spark, table, f"{tmp_dir}/index")
+    assert rest.columns == table.columns
+    assert sorted((str(r.doc_id), str(r.text)) for r in rest.collect()) == [("3", "b"), ("None", "None"), ("None", "a"), ("None", "a ")]
+
+
 def test_empty_table(spark, tmp_dir):
     assert exact_dedup.without_copies(spark, documents(spark, []), f"{tmp_dir}/index").count() == 0

@@ -43,7 +43,7 @@ def test_odd_rows_and_columns_stay_as_they_are(spark):
     table = documents(spark, odd_texts())
     kept = near_dedup.without_near_duplicates(spark, table)
     assert kept.columns == table.columns
-    assert sorted(str(r.doc_id) for r in kept.collect()) == ["1", "2", "3", "5", "5", "6", "None"]
+    assert sorted(str(r.doc_id) for r in kept.collect()) == ["1", "2", "3", "5", "6", "None"]  # one of the repeated rows
     assert near_dedup.without_near_duplicates(spark, documents(spark, [])).count() == 0
 
 
