@@ -16,6 +16,9 @@ with the key identifies the session.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,11 +63,28 @@ def session_starts(df: DataFrame, keys: list[str], time_col: str = "time", gap_s
 
 def sessions(df: DataFrame, keys: list[str], time_col: str = "time", gap_s: int = 300,
              bucket_s: int = 3600) -> DataFrame:
-    """One row per session: keys, firstseen, lastseen and the number of distinct times (``points``)."""
-    starts = session_starts(df, keys, time_col, gap_s, bucket_s)
-    return starts.groupBy(*keys, "session_start").agg(
-        F.min(time_col).alias("firstseen"), F.max(time_col).alias("lastseen"), F.count("*").alias("points")
-    ).drop("session_start")
+    """One row per session: keys, firstseen, lastseen and the number of distinct times (``points``).
+
+    Each bucket is first reduced to the runs of times inside it; only these few rows are then joined up
+    across bucket edges. Rows without a key or time belong to no session.
+    """
+    times = df.select(*keys, time_col).where(reduce(and_, [F.col(c).isNotNull() for c in [*keys, time_col]])).distinct()
+    t = F.col(time_col).cast("bigint")
+    w_in = Window.partitionBy(*keys, "_bucket").orderBy(time_col)
+    prev = F.lag(time_col).over(w_in)
+    runs = times.withColumn("_bucket", F.floor(t / F.lit(bucket_s))).withColumn(
+        "_start", F.when(prev.isNull() | ((t - prev) > F.lit(gap_s)), F.col(time_col))
+    )
+    runs = runs.withColumn("_run", F.max("_start").over(w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    runs = runs.groupBy(*keys, "_bucket", "_run").agg(F.max(time_col).alias("_end"), F.count("*").alias("_points"))
+
+    w = Window.partitionBy(*keys).orderBy("_run")
+    prev_end = F.lag("_end").over(w)
+    opens = prev_end.isNull() | ((F.col("_run").cast("bigint") - prev_end) > F.lit(gap_s))
+    joined = runs.withColumn("_opens", opens.cast("int")).withColumn("_session", F.sum("_opens").over(w))
+    return joined.groupBy(*keys, "_session").agg(
+        F.min("_run").alias("firstseen"), F.max("_end").alias("lastseen"), F.sum("_points").alias("points")
+    ).drop("_session")
 
 
 def consecutive_pairs(df: DataFrame, keys: list[str], time_col: str = "time", values: list[str] | None = None,

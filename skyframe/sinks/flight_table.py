@@ -69,44 +69,44 @@ def merge_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: str)
     old_points = _read(spark, points_path, _POINTS)
     old_flights = flights.read(_FLIGHTS)
 
-    new_points = cleaning.kept_rows(batch).select(*KEYS, "time").distinct().withColumn("day", _day("time"))
+    # What is used more than once is kept on the executors for this batch (lost blocks are recomputed).
+    new_points = cleaning.kept_rows(batch).select(*KEYS, "time").distinct().persist()
     span = new_points.groupBy(*KEYS).agg(F.min("time").alias("_lo"), F.max("time").alias("_hi"))
     affected = old_flights.join(span, KEYS, "inner").where(
         (F.col("lastseen") >= F.col("_lo") - F.lit(GAP_S)) & (F.col("firstseen") <= F.col("_hi") + F.lit(GAP_S))
-    ).select(*KEYS, "firstseen", "lastseen", "day")
+    ).select(*KEYS, "firstseen", "lastseen", "day").persist()
     ranges = span.join(
         affected.groupBy(*KEYS).agg(F.min("firstseen").alias("_f"), F.max("lastseen").alias("_l")), KEYS, "left"
     ).select(*KEYS, F.least("_lo", "_f").alias("_lo"), F.greatest("_hi", "_l").alias("_hi"))
 
-    # Days the batch can change, one small aggregate: they bound the stored points that must be read.
+    # Times the batch can change, one small aggregate: they bound the stored points that must be read.
     bounds = ranges.agg(F.min("_lo").alias("lo"), F.max("_hi").alias("hi")).first()
     if bounds["lo"] is None:
         _record(spark, root, batch_id)
         return True
-    day_lo, day_hi = int(bounds["lo"]) // DAY_S, int(bounds["hi"]) // DAY_S
-    nearby = old_points.where(F.col("day").between(day_lo, day_hi))
-    involved = nearby.join(ranges, KEYS, "inner").where(F.col("time").between(F.col("_lo"), F.col("_hi"))).select(
-        *KEYS, "time"
-    )
-    rebuilt = sessions.sessions(involved.unionByName(new_points.select(*KEYS, "time")), KEYS, gap_s=GAP_S)
-    # Used three times below; kept in executor memory for this batch (lost blocks are recomputed).
+    lo, hi = int(bounds["lo"]), int(bounds["hi"])
+    nearby = old_points.where(F.col("day").between(lo // DAY_S, hi // DAY_S) & F.col("time").between(lo, hi))
+    involved = nearby.join(ranges, KEYS, "inner").where(F.col("time").between(F.col("_lo"), F.col("_hi")))
+    points = involved.select(*KEYS, "time", F.lit(True).alias("_stored")).unionByName(
+        new_points.withColumn("_stored", F.lit(False))
+    ).groupBy(*KEYS, "time").agg(F.max("_stored").alias("_stored")).persist()
+    rebuilt = sessions.sessions(points, KEYS, gap_s=GAP_S)
     rebuilt = rebuilt.select(*FLIGHT_COLUMNS, _day("firstseen").alias("day")).persist()
 
-    # Points are only ever added: the new points not yet stored in their days are appended.
-    touched_point_days = new_points.select("day").distinct()
-    stored_nearby = old_points.join(touched_point_days, "day", "left_semi")
-    points_out = new_points.join(stored_nearby, [*KEYS, "time", "day"], "left_anti")
     # Flights: in every day holding an affected or rebuilt flight, keep the unaffected flights and add the
     # rebuilt ones.
-    flight_days = affected.select("day").unionByName(rebuilt.select("day")).distinct()
-    kept_flights = old_flights.join(flight_days, "day", "left_semi").join(
+    days = [r["day"] for r in affected.select("day").unionByName(rebuilt.select("day")).distinct().collect()]
+    kept_flights = flights.read(_FLIGHTS, days).join(
         affected.select(*KEYS, "firstseen"), [*KEYS, "firstseen"], "left_anti"
     )
-    flights.replace(kept_flights.unionByName(rebuilt), [r["day"] for r in flight_days.collect()])
+    flights.replace(kept_flights.unionByName(rebuilt), days)
+    # Points are only ever added: the batch's points that are not stored yet are appended.
+    points_out = points.where(~F.col("_stored")).withColumn("day", _day("time"))
     points_out.select(*_POINTS.names).repartition("day", *KEYS).write.mode("append").partitionBy("day").parquet(
         points_path
     )
-    rebuilt.unpersist()
+    for kept in (rebuilt, points, affected, new_points):
+        kept.unpersist()
     _record(spark, root, batch_id)
     return True
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from skyframe.schemas import TABLE_SCHEMA
 from skyframe.sinks import flight_table
 
@@ -53,3 +55,15 @@ def test_merge_across_midnight_empties_a_day(spark, tmp_dir):
     flight_table.merge_batch(spark, root, _rows(spark, [("c", "Z", day + 200, 7200)]), "b3")
     assert sorted(tuple(r) for r in flight_table.read_flights(spark, root).collect()) == [
         ("c", "Z", day - 100, day + 500, 3)]
+
+
+def test_a_batch_is_read_once(spark, tmp_dir):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(t):
+        read.add(1)
+        return t
+
+    batch = _rows(spark, POINTS).withColumn("time", F.udf(counted, "int").asNondeterministic()("time"))
+    flight_table.merge_batch(spark, os.path.join(tmp_dir, "f5"), batch, "b1")
+    assert read.value == len(POINTS)
