@@ -149,11 +149,14 @@ def search(df: DataFrame, tags: dict[str, list[str]] | None = None,
 # ---------------------------------------------------------------------------------------------------
 
 # Widths of the bands that route requests without a tag, circle or time range to candidate vectors.
-ALTITUDE_BAND_M = 500.0
-VELOCITY_BAND_MS = 25.0
+ALTITUDE_BAND_M = 100.0
+VELOCITY_BAND_MS = 5.0
 # The first and last band also hold everything beyond these ranges, so one absurd value adds no bands.
 ALTITUDE_RANGE_M = (-500.0, 20_000.0)
 VELOCITY_RANGE_MS = (0.0, 400.0)
+# Routes by a range. A request without any other condition needs no look at single vectors in the hours or bands between those of its
+# bounds: there it is paired with counts per aircraft, under the route's name in upper case.
+RANGE_ROUTES = ("t", "a", "v")
 # Cells that route circle requests: one-degree latitude/longitude cells.
 CELL_DEG = 1
 
@@ -231,7 +234,7 @@ def _request_keys(requests: DataFrame, extent: dict) -> DataFrame:
     """Each request routed to exactly one dimension, as (dimension, key) rows.
 
     Priority: address tag, callsign tag, circle cells, hours of the time range, altitude bands, velocity
-    bands. Requests with none of these are routed to ``('*', '*')`` and matched by a separate path.
+    bands. Where every vector of a key matches, the dimension is in upper case. Requests with none of these are routed to ``('*', '*')`` and matched by a separate path.
     """
     t_lo = F.coalesce(F.col("time_from"), F.lit(extent["t_lo"]))
     t_hi = F.coalesce(F.col("time_to"), F.lit(extent["t_hi"]))
@@ -264,7 +267,12 @@ def _request_keys(requests: DataFrame, extent: dict) -> DataFrame:
     prefixed = prefixed.withColumn("r_icao24_tag", normalise_tag("r_icao24")).withColumn(
         "r_callsign_tag", normalise_tag("r_callsign")
     )
-    return prefixed.select("*", F.col("_route.dim").alias("dim"), F.explode("_route.keys").alias("key")).drop("_route")
+    ranges = [("time_from", "time_to"), ("min_geoaltitude", "max_geoaltitude"), ("min_velocity", "max_velocity")]
+    used = [(F.col(f"r_{a}").isNotNull() | F.col(f"r_{b}").isNotNull()).cast("int") for a, b in ranges]
+    single = F.col("_route.dim").isin(*RANGE_ROUTES) & (used[0] + used[1] + used[2] == F.lit(1))
+    inner = single & (F.col("_at") > F.lit(0)) & (F.col("_at") < F.size("_route.keys") - F.lit(1))
+    keyed = prefixed.select("*", F.posexplode("_route.keys").alias("_at", "key"))
+    return keyed.withColumn("dim", F.when(inner, F.upper("_route.dim")).otherwise(F.col("_route.dim"))).drop("_route", "_at")
 
 
 def _extent(kept: DataFrame) -> dict:
@@ -278,7 +286,8 @@ def batch_search(states: DataFrame, requests: DataFrame) -> DataFrame:
 
     Requests are routed to one indexed dimension each and equi-joined with the vectors' keys of that
     dimension, then the full predicate filters the candidates; each matching (vector, request) pair is
-    produced once, and non-candidates are never paired. Requests with no routable condition (at most
+    produced once, and non-candidates are never paired. Hours and bands that lie wholly inside a request's
+    only range are counted per aircraft before they are paired. Requests with no routable condition (at most
     the ones that set nothing, or only conditions that every vector meets) match all kept vectors and are
     answered by one global aggregate instead of a join.
     """
@@ -286,12 +295,18 @@ def batch_search(states: DataFrame, requests: DataFrame) -> DataFrame:
     extent = _extent(kept)
     rkeys = _request_keys(requests, extent)
     routed = rkeys.where(F.col("dim") != F.lit("*"))
-    # At most seven dimension names: vectors are keyed only on dimensions that requests route to.
+    # At most ten dimension names: vectors are keyed only on dimensions that requests route to.
     dims = [r["dim"] for r in routed.select("dim").distinct().collect()]
-    vkeys = _vector_keys(kept, dims)
-    pairs = vkeys.join(routed, on=["dim", "key"], how="inner").where(_request_matches())
-    counted = pairs.groupBy("r_request_id").agg(
-        F.count("*").alias("matches"), F.count_distinct("icao24").alias("aircraft")
+    whole = [d.upper() for d in RANGE_ROUTES if d.upper() in dims]
+    vkeys = _vector_keys(kept, [d for d in dims if d not in whole])
+    pairs = vkeys.join(routed.where(~F.col("dim").isin(whole)), on=["dim", "key"], how="inner").where(_request_matches())
+    found = pairs.groupBy("r_request_id", "icao24").agg(F.count("*").alias("n"))
+    if whole:
+        per_aircraft = _vector_keys(kept, [d.lower() for d in whole]).groupBy(F.upper("dim").alias("dim"), "key", "icao24").count()
+        inside = per_aircraft.join(routed.select("dim", "key", "r_request_id"), on=["dim", "key"], how="inner")
+        found = found.unionByName(inside.groupBy("r_request_id", "icao24").agg(F.sum("count").alias("n")))
+    counted = found.groupBy("r_request_id", "icao24").agg(F.sum("n").alias("n")).groupBy("r_request_id").agg(
+        F.sum("n").alias("matches"), F.count("*").alias("aircraft")
     )
     everything = kept.agg(F.count("*").alias("m_all"), F.count_distinct("icao24").alias("a_all")).withColumn(
         "_all", F.lit(True)

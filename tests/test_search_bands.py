@@ -20,3 +20,19 @@ def test_values_beyond_all_bands_are_found(spark, sf0001, field, column, low):
         F.lit({"request_id": 1, field: low}.get(c.name)).cast(c.dataType).alias(c.name) for c in requests.schema
     ])
     assert [tuple(r) for r in search.batch_search(usual.unionByName(absurd), requests).collect()] == [(1, 1, 1)]
+
+
+@pytest.mark.parametrize("low, high, column", [
+    ("time_from", "time_to", "time"), ("min_geoaltitude", "max_geoaltitude", "geoaltitude"), ("min_velocity", "max_velocity", "velocity"),
+])
+def test_single_vectors_are_compared_only_at_the_bounds_of_a_range(spark, sf0001, low, high, column):
+    kept = kept_rows(tables.states(spark, sf0001))
+    a, b = (int(x) for x in kept.agg(F.percentile(column, 0.1), F.percentile(column, 0.9)).first())
+    requests = tables.load(spark, sf0001, "search_requests").limit(1)
+    requests = requests.select(*[
+        F.lit({"request_id": 1, low: a, high: b}.get(c.name)).cast(c.dataType).alias(c.name) for c in requests.schema
+    ])
+    routes = [r["dim"] for r in search._request_keys(requests, search._extent(kept)).collect()]
+    assert len(routes) > 2 and sum(r.islower() for r in routes) == 2
+    found = kept.where(F.col(column).between(a, b)).agg(F.count("*"), F.count_distinct("icao24")).first()
+    assert [tuple(r) for r in search.batch_search(kept, requests).collect()] == [(1, *found)]
