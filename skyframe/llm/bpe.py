@@ -10,6 +10,7 @@ Null counts as empty; empty and blank texts have no ids and decode to an empty t
 
 from __future__ import annotations
 
+import functools
 import heapq
 import io
 import itertools
@@ -34,15 +35,12 @@ from skyframe.storage import new_id, run_folder, write_bytes
 
 #: Words of the lexicon, and letters of each, at most.
 LEXICON_WORDS, LONGEST_WORD = 50_000, 64
-#: Runs between spaces, and words, that a task remembers, or counts, before it starts anew; texts that it splits at once.
-REMEMBERED, TEXTS_AT_ONCE = 150_000, 200
-#: Letters up to which a word's pairs are searched one by one.
+#: Words that a task remembers, or runs between spaces that it counts, before it starts anew.
+REMEMBERED = 150_000
+#: Bytes up to which words are merged together with others.
 SHORT_WORD = 32
-
-
-def runs(text: str | None) -> list[str]:
-    """The runs between spaces and new lines. No word reaches beyond one, so a text's ids are those of its runs in order."""
-    return (text or "").replace("\n", " ").split(" ")
+#: Stands between the ids of runs; no token has it.
+RUN_END = array("i", [-1]).tobytes()
 
 
 def byte_letters() -> dict[int, str]:
@@ -61,13 +59,13 @@ class WordRules:
         self.vocabulary: dict[str, int] = model["vocab"]
         self.end: str = model["end_of_word_suffix"]
         self.ranks = {tuple(pair): rank for rank, pair in enumerate(model["merges"])}
-        self.pattern = regex.compile(parsed["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self.pattern = regex.compile("\n|" + parsed["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.special = {token["content"]: token["id"] for token in parsed["added_tokens"]}
         self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         self.letters = byte_letters()
 
     def words(self, text: str) -> Iterator[str]:
-        """The words of a text in order; a special token in the text is a word of its own."""
+        """The words of a text in order; a special token in the text is a word of its own, and so is a new line, which can keep runs apart."""
         for part in self.special_pattern.split(text) if "<|" in text else (text,):
             if part in self.special:
                 yield part
@@ -81,8 +79,6 @@ class WordRules:
             return (self.special[word],)
         parts: list[str | None] = [self.letters[b] for b in word.encode()]
         parts[-1] += self.end
-        if len(parts) <= SHORT_WORD:
-            return self._merged_by_scan(parts)
         before, after = list(range(-1, len(parts) - 1)), list(range(1, len(parts) + 1))
         pair = lambda i: (parts[i], parts[after[i]])
         queue = [(self.ranks[pair(i)], i, pair(i)) for i in range(len(parts) - 1) if pair(i) in self.ranks]
@@ -101,19 +97,54 @@ class WordRules:
                     heapq.heappush(queue, (self.ranks[pair(k)], k, pair(k)))
         return tuple(self.vocabulary[part] for part in parts if part is not None)
 
-    def _merged_by_scan(self, parts: list[str]) -> tuple[int, ...]:
-        """As ``merged``, by a search through all pairs before each merge: faster for few letters, quadratic for many."""
-        rank, none = self.ranks.get, len(self.ranks)
-        ranks = [rank(pair, none) for pair in zip(parts, parts[1:])]
-        while ranks and (least := min(ranks)) < none:
-            i = ranks.index(least)
-            parts[i : i + 2] = [parts[i] + parts[i + 1]]
-            del ranks[i]
-            if i:
-                ranks[i - 1] = rank((parts[i - 1], parts[i]), none)
-            if i < len(ranks):
-                ranks[i] = rank((parts[i], parts[i + 1]), none)
-        return tuple([self.vocabulary[part] for part in parts])
+    @functools.cached_property
+    def pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The merges as arrays: first id * 2**32 + second id, ascending, and the rank of each; by rank, the id it gives; the ids of the
+        bytes inside a word and, in a second row, at its end."""
+        ids = self.vocabulary
+        found = sorted((ids[a] << 32 | ids[b], rank) for (a, b), rank in self.ranks.items())
+        results = np.zeros(max(self.ranks.values(), default=0) + 1, np.int64)
+        for (a, b), rank in self.ranks.items():
+            results[rank] = ids[a + b]
+        keys, ranks = np.array([*found, (np.iinfo(np.int64).max, 0)], np.int64).T.copy()
+        return keys, ranks, results, np.array([[ids.get(self.letters[b] + end, -1) for b in range(256)] for end in ("", self.end)])
+
+    def merged_together(self, words: list[str]) -> list[bytes]:
+        """As ``merged``, for many words, with their ids as 32-bit numbers: each round merges one pair of every word that still has one."""
+        encoded = [word.encode() for word in words]
+        alone = {i: array("i", self.merged(word)).tobytes() for i, word in enumerate(words) if len(encoded[i]) > SHORT_WORD or word in self.special}
+        sizes = np.array([0 if i in alone else len(word) for i, word in enumerate(encoded)], np.int64)
+        data = np.frombuffer(b"".join(word for i, word in enumerate(encoded) if i not in alone), np.uint8)
+        keys, ranks, results, (inside, final) = self.pairs
+        ids, owner, place = inside[data], np.repeat(np.arange(len(words)), sizes), np.arange(len(data))
+        last = np.cumsum(sizes)[sizes > 0] - 1
+        ids[last] = final[data[last]]
+        none = np.iinfo(np.int64).max
+
+        def order(at: np.ndarray) -> np.ndarray:
+            """Which of a word's pairs comes first: that of lowest rank, then the leftmost."""
+            after = np.minimum(at + 1, len(ids) - 1)
+            wanted = ids[at] << 32 | ids[after]
+            k = np.searchsorted(keys, wanted)
+            return np.where((keys[k] == wanted) & (owner[at] == owner[after]) & (after > at), ranks[k] << 32 | place[at], none)
+
+        turn, done = order(place), []
+        while len(ids):
+            starts = np.flatnonzero(np.concatenate([[True], owner[1:] != owner[:-1]]))
+            least = np.repeat(np.minimum.reduceat(turn, starts), np.diff(starts, append=len(ids)))
+            left = least < none
+            done.append((owner[~left], ids[~left]))
+            at = np.flatnonzero(left & (turn == least))
+            ids[at] = results[turn[at] >> 32]
+            left[at + 1] = False
+            ids, owner, place, turn = ids[left], owner[left], place[left], turn[left]
+            at = np.cumsum(left)[at] - 1
+            changed = np.concatenate([at, at[at > 0] - 1])
+            turn[changed] = order(changed)
+        owner, ids = (np.concatenate([part[k] for part in done] or [np.zeros(0, np.int64)]) for k in (0, 1))
+        by_word = np.argsort(owner, kind="stable")
+        bounds, data = (np.searchsorted(owner[by_word], np.arange(len(words) + 1)) * 4).tolist(), ids[by_word].astype(np.int32).tobytes()
+        return [alone.get(i) or data[a:b] for i, (a, b) in enumerate(zip(bounds, bounds[1:]))]
 
 
 def compile_lexicon(entries: Iterable[tuple[bytes, tuple[int, ...]]]) -> np.ndarray:
@@ -208,16 +239,18 @@ def frequent_words(documents: DataFrame, definition: str, limit: int, path: str)
         rules, seen = WordRules(definition), Counter()
 
         def table() -> pa.RecordBatch:
-            words = Counter()
-            for run, n in seen.items():
-                for word in rules.words(run):
+            words, times, n = Counter(), iter(seen.values()), 0
+            for word in rules.words("\n" + "\n".join(seen) if seen else ""):
+                if word == "\n":
+                    n = next(times)
+                else:
                     words[word] += n
             seen.clear()
             return pa.RecordBatch.from_arrays([pa.array(words.keys(), pa.string()), pa.array(words.values(), pa.int64())], ["word", "n"])
 
         for batch in batches:
             for text in batch["text"]:
-                seen.update(runs(text.as_py()))
+                seen.update((text.as_py() or "").replace("\n", " ").split(" "))
                 if len(seen) > REMEMBERED:
                     yield table()
         yield table()
@@ -239,7 +272,8 @@ def frequent_words(documents: DataFrame, definition: str, limit: int, path: str)
 def share_lexicon(spark: SparkSession, documents: DataFrame, definition: str, words: int = LEXICON_WORDS) -> str:
     """Compile the lexicon of the documents' most frequent words and give every executor its file; returns the file's name."""
     rules, folder = WordRules(definition), run_folder(spark, "bpe")
-    entries = sorted((word.encode(), rules.merged(word)) for word in frequent_words(documents, definition, words, f"{folder}/words"))
+    frequent = frequent_words(documents, definition, words, f"{folder}/words")
+    entries = sorted((word.encode(), tuple(array("i", ids))) for word, ids in zip(frequent, rules.merged_together(frequent)))
     file, name = io.BytesIO(), f"lexicon-{new_id()}.npy"
     np.save(file, compile_lexicon(entries))
     path = f"{folder}/{name}"
@@ -249,32 +283,41 @@ def share_lexicon(spark: SparkSession, documents: DataFrame, definition: str, wo
 
 
 class Encoder:
-    """Encodes batches of texts; it looks new words up in the lexicon and remembers the ids of the words and runs it has seen."""
+    """Encodes columns of texts; it looks new words up in the lexicon and remembers the ids of the words it has seen."""
 
     def __init__(self, rules: WordRules, lexicon: Lexicon):
-        self.rules, self.lexicon, self.memory, self.words = rules, lexicon, {}, {}
+        self.rules, self.lexicon, self.words = rules, lexicon, {}
 
-    def learn(self, new: set[str]) -> None:
+    def learn(self, words: set[str]) -> None:
         if len(self.words) > REMEMBERED:
             self.words.clear()
-        split = {run: list(self.rules.words(run)) for run in new}
-        words = list(set(itertools.chain.from_iterable(split.values())) - self.words.keys())
-        found = self.lexicon.lookup([word.encode() for word in words])
-        self.words.update((word, array("i", own or self.rules.merged(word)).tobytes()) for word, own in zip(words, found))
-        self.memory.update((run, b"".join([self.words[word] for word in own])) for run, own in split.items())
+        self.words["\n"] = RUN_END
+        new = list(words - self.words.keys())
+        found = self.lexicon.lookup([word.encode() for word in new])
+        others = [word for word, own in zip(new, found) if own is None]
+        self.words.update((word, array("i", own).tobytes()) for word, own in zip(new, found) if own is not None)
+        self.words.update(zip(others, self.rules.merged_together(others)))
+
+    def encode_runs(self, distinct: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """An array of ids, and where in it those of each run start and end."""
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(distinct)], distinct), "\n")[0].as_py()
+        split = [*self.rules.words(joined), "\n"]
+        self.learn(set(split))
+        ids = np.frombuffer(b"".join(map(self.words.__getitem__, split)), np.int32)
+        ends = np.flatnonzero(ids == -1)
+        return ids, np.concatenate([[0], ends[:-1] + 1]), ends
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """A list of ids for each text."""
-        rows = []
-        for at in range(0, len(texts), TEXTS_AT_ONCE):
-            split = [runs(text) for text in texts.slice(at, TEXTS_AT_ONCE).to_pylist()]
-            seen = set(itertools.chain.from_iterable(split))
-            if len(self.memory) > REMEMBERED:
-                self.memory.clear()
-            self.learn(seen - self.memory.keys())
-            rows += [b"".join(map(self.memory.__getitem__, own)) for own in split]
-        ends = np.cumsum([0, *(len(row) // 4 for row in rows)])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(rows), np.int32)))
+        """A list of ids for each text. No word reaches beyond a space or new line, so each distinct run between them is encoded once."""
+        split = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+        distinct = split.flatten().dictionary_encode()
+        ids, starts, ends = self.encode_runs(distinct.dictionary)
+        which = distinct.indices.to_numpy()
+        sizes = (ends - starts)[which]
+        bounds = np.concatenate([[0], np.cumsum(sizes)])
+        values = ids[np.arange(bounds[-1]) + np.repeat(starts[which] - bounds[:-1], sizes)]
+        offsets = split.offsets.to_numpy()
+        return pa.ListArray.from_arrays(pa.array(bounds[offsets - offsets[0]], pa.int32()), pa.array(values))
 
 
 class Decoder:

@@ -1,4 +1,6 @@
 import os
+import random
+from array import array
 
 import pytest
 
@@ -33,6 +35,17 @@ def test_lexicon_finds_its_words_and_no_others():
     assert bpe.Lexicon(bpe.compile_lexicon([])).lookup([b"a"]) == [None]
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR names no tokenizers")
+def test_words_merged_together_get_the_ids_that_each_gets_alone():
+    with open(f"{tokenizer_folder()}/word_bpe_49k.json", encoding="utf-8") as file:
+        rules = bpe.WordRules(file.read())
+    pick = random.Random(1)
+    # Made-up words of one to 40 letters, some of which repeat a pair.
+    words = ["".join(pick.choices("aabbeinorstthé日", k=n)) for n in range(1, 41) for _ in range(50)] + ["<|endoftext|>", "a" * 32, "a" * 33, "ab" * 16]
+    assert [tuple(array("i", ids)) for ids in rules.merged_together(words)] == [rules.merged(word) for word in words]
+    assert rules.merged_together([]) == []
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR names no tokenizers")
 def test_frequent_words_fit_the_limit(spark, tmp_dir):
     with open(f"{tokenizer_folder()}/word_bpe_49k.json", encoding="utf-8") as file:
