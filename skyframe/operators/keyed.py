@@ -42,9 +42,8 @@ def record_key(df: DataFrame, table: str, cols: list[str], position: list[Column
 
 def fields_map(fields: list[tuple[str, T.DataType]]) -> Column:
     """Map of field name to text, leaving out null fields."""
-    entries = F.array(*[F.struct(F.lit(n).alias("k"), value_text(F.col(n), t).alias("v")) for n, t in fields])
-    present = F.filter(entries, lambda e: e["v"].isNotNull())
-    return F.map_from_entries(F.transform(present, lambda e: F.struct(e["k"], e["v"])))
+    entries = F.create_map(*[c for n, t in fields for c in (F.lit(n), value_text(F.col(n), t))])
+    return F.map_filter(entries, lambda _, text: text.isNotNull())
 
 
 def to_hash_records(df: DataFrame, table: str = STATE_PREFIX, position: list[Column] | None = None) -> DataFrame:

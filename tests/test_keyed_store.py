@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from skyframe import storage
 from skyframe.jobs import keyed as keyed_jobs
 from skyframe.operators import keyed
-from skyframe.schemas import STATE_COLUMNS
+from skyframe.plans.explain import formatted_plan
+from skyframe.schemas import STATE_COLUMNS, STATE_FIELDS, TABLE_SCHEMA
 from skyframe.sources import keyed as keyed_store
 from skyframe.sources import tables
 from tests.compare import assert_same_bag
@@ -67,3 +68,13 @@ def test_add_geo_is_idempotent(spark, odd_dir):
     cleaned = keyed.clean_records(recs).where(F.col("action").isNull() | ~F.col("action").startswith("deleted"))
     once = keyed.add_geo(cleaned.select("key", "fields"))
     assert once.where(F.col("added")).count() == 0
+
+
+def test_fields_are_turned_to_text_in_one_pass(spark):
+    # Made-up vectors: one with nulls, NaN and padding, one without any value.
+    rows = [(True, None, " ab  ", float("nan"), None, "a1", 1.5, None, 1e-7, float("-inf"), False, None, "", 7, 1e10, -0.0, 0), (None,) * 17]
+    exported = spark.createDataFrame(rows, TABLE_SCHEMA).select(keyed.fields_map(STATE_FIELDS).alias("fields"))
+    assert [r["fields"] for r in exported.collect()] == [
+        {"alert": "true", "callsign": " ab  ", "geoaltitude": "NaN", "icao24": "a1", "lastcontact": "1.5", "lat": "1.0E-7", "lon": "-Infinity",
+         "onground": "false", "squawk": "", "time": "7", "velocity": "1.0E10", "vertrate": "-0.0"}, {}]
+    assert formatted_plan(exported).count("lambdafunction(") == 1
