separation_losses: shuffle the vectors of a cell once for both join sides

Symptom: finding close pairs shuffled more than twice as much as it read.
Evidence: over 0.07 GB of vectors it wrote 165 MB and read 195 MB of shuffle data, 135 MB of it for a join in which one side held each vector in its own cell and the other in all 2.2 cells around it.
Fix: a vector stands in its own cell and only in those after it that lie within the distance; two close vectors still share the later of their own cells. Both join sides are now the same table, so Spark shuffles it once and reads it twice. Nothing is broadcast.
Effect: at 1 GB of input CPU 441 -> 393 s, shuffle 1.90 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 252 -> 235 MB; at 6 GB of input CPU 1733 -> 1470 s, shuffle 11.80 -> 7.03 GB, spill 0.00 -> 0.00 GB, read 2.54 -> 2.54 GB, longest task 29 -> 26 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 424 -> 370 s, shuffle 1.88 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 252 -> 235 MB.

@@ -15,19 +15,20 @@ METRES_PER_DEGREE = 111_195.0
 def separation_losses(airborne: DataFrame, distance_m: float = 9260.0, height_m: float = 300.0) -> DataFrame:
     """Pairs of addresses that were within ``distance_m`` and less than ``height_m`` apart in height at the same second.
 
-    Vectors meet in cells of space and time: each stands in its own cell, and visits the cells that lie within the distance. A pair is found
-    once, where the address that comes first stands. Cells hold one second each, so a crowded region is spread over many of them.
+    Vectors meet in cells of space and time: each stands in its own cell and in those after it, by band and number, that lie within the distance.
+    So two close vectors both stand in the later one of their own cells. One table serves as both sides of the join and is shuffled once.
+    Cells hold one second each, so a crowded region is spread over many of them.
     """
     band = CELL * distance_m / METRES_PER_DEGREE
     finite = F.abs("geoaltitude") < float("inf")
     rows = airborne.where(finite & (F.abs("lat") <= 90) & (F.abs("lon") < float("inf"))).select("icao24", "time", "lat", "lon", "geoaltitude").distinct()
     lat, lon = F.col("lat"), F.col("lon")
-    at_home = rows.withColumn("place", grid_cell(lat, lon, band))
-    visits = rows.withColumn("place", F.explode(cells_within(lat, lon, distance_m, band)))
-    visits = visits.select("time", "place", *[F.col(c).alias(f"{c}_b") for c in ("icao24", "lat", "lon", "geoaltitude")])
-    met = at_home.join(visits, ["time", "place"]).where((F.col("icao24") < F.col("icao24_b")) & (F.abs(F.col("geoaltitude") - F.col("geoaltitude_b")) < height_m))
-    met = met.withColumn("distance", haversine_m("lat", "lon", "lat_b", "lon_b")).where(F.col("distance") <= distance_m)
-    seconds = met.groupBy(F.col("icao24").alias("icao24_a"), "icao24_b", "time").agg(F.min("distance").alias("distance"))
+    cells = rows.select("*", F.inline(cells_within(lat, lon, distance_m, band))).where(F.struct("band", "cell") >= grid_cell(lat, lon, band))
+    same_cell = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in ("time", "band", "cell")]
+    too_close = (F.col("a.icao24") < F.col("b.icao24")) & (F.abs(F.col("a.geoaltitude") - F.col("b.geoaltitude")) < height_m)
+    met = cells.alias("a").join(cells.alias("b"), same_cell).where(too_close)
+    met = met.withColumn("distance", haversine_m("a.lat", "a.lon", "b.lat", "b.lon")).where(F.col("distance") <= distance_m)
+    seconds = met.groupBy(F.col("a.icao24").alias("icao24_a"), F.col("b.icao24").alias("icao24_b"), F.col("a.time").alias("time")).agg(F.min("distance").alias("distance"))
     return seconds.groupBy("icao24_a", "icao24_b").agg(
         F.min("time").alias("first_time"), F.max("time").alias("last_time"), F.count("*").alias("seconds"), F.min("distance").alias("min_distance_m"),
     )

@@ -34,3 +34,17 @@ def test_pairs_match_brute_force(spark):
     assert len(expected) > 100
     assert {(r.icao24_a, r.icao24_b): (r.first_time, r.last_time, r.seconds) for r in found} == {k: (min(t), max(t), len(t)) for k, (t, _) in expected.items()}
     assert all(abs(r.min_distance_m - expected[r.icao24_a, r.icao24_b][1]) < 1e-3 for r in found)
+
+
+def test_the_cells_are_shuffled_once(spark):
+    # Made-up positions: a close pair in neighbouring cells, repeated, and rows without an address, a time or a height.
+    rows = [("a", 1, 10.0, 20.0, 1000.0), ("b", 1, 10.05, 20.0, 1100.0)] * 2 + [(None, 1, 10.0, 20.0, 1000.0), ("c", None, 10.0, 20.0, 1000.0), ("d", 1, 10.0, 20.0, None)]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large to broadcast
+    try:
+        found = separation_losses(spark.createDataFrame(rows, "icao24 string, time int, lat double, lon double, geoaltitude double"))
+        assert [tuple(r)[:5] for r in found.collect()] == [("a", "b", 1, 1, 1)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert sum(line.lstrip(" :+-").startswith("Exchange hashpartitioning(time#") for line in plan.splitlines()) == 1
